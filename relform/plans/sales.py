@@ -35,11 +35,11 @@ LINE_COLUMNS = [
 TABLE_ORDER = ["Customers", "Products", "Invoices", "Order_Details"]
 
 
-def clean_lines(lines: DataFrame) -> DataFrame:
-    """Fill, parse dates and normalise NaN prices; keeps ``line_no`` and ``InvoiceDate``."""
+def clean_lines(lines: DataFrame, order_col: str | None = ORDER_COL) -> DataFrame:
+    """Fill, parse dates and normalise NaN prices; keeps ``order_col`` and ``InvoiceDate``."""
     ts = parse_invoice_ts("InvoiceDate")
     return lines.select(
-        ORDER_COL,
+        *([order_col] if order_col else []),
         "InvoiceNo",
         "StockCode",
         F.coalesce(F.col("Description"), F.lit("N/A")).alias("Description"),
