@@ -259,7 +259,7 @@ SELECT * FROM r
 INVOICE_LINE_VALIDATION_SQL = r"""
 WITH t AS (SELECT *, CASE WHEN regexp_full_match(InvoiceDate, '\d{1,2}/\d{1,2}/\d{4} \d{1,2}:\d{2}')
                           THEN try_strptime(InvoiceDate, '%m/%d/%Y %H:%M') END AS ts FROM invoice_lines)
-SELECT line_no, 'null_invoice' FROM t WHERE InvoiceNo IS NULL
+SELECT line_no, 'null_invoice' AS rule FROM t WHERE InvoiceNo IS NULL
 UNION ALL SELECT line_no, 'null_stock_code' FROM t WHERE StockCode IS NULL
 UNION ALL SELECT line_no, 'long_stock_code' FROM t WHERE length(StockCode) > 50
 UNION ALL SELECT line_no, 'bad_date' FROM t WHERE ts IS NULL
@@ -273,7 +273,8 @@ UNION ALL SELECT line_no, 'negative_price' FROM t WHERE UnitPrice < 0
 def _dependency_sql(table: str, key: str, deps: list[str], key_expr: str) -> str:
     cols = ", ".join(f'"{d}"' for d in deps)
     return (
-        f"SELECT '{table}.{key}', {key_expr}, count(*), CAST(sum(n) AS BIGINT) FROM "
+        f"SELECT '{table}.{key}' AS dependency, {key_expr} AS key_text, count(*) AS variants, "
+        f"CAST(sum(n) AS BIGINT) AS rows FROM "
         f"(SELECT \"{key}\" AS k, {cols}, count(*) AS n FROM {table} WHERE \"{key}\" IS NOT NULL "
         f"GROUP BY ALL) GROUP BY k HAVING count(*) > 1"
     )

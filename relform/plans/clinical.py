@@ -169,20 +169,20 @@ PATIENTS_SQL = f"""
 WITH {_FILLED_SQL},
 triples AS (SELECT patient_id, gender, ethnicity, min(line_no) AS first_pos
             FROM filled GROUP BY ALL)
-SELECT patient_id, arg_max(gender, first_pos), arg_max(ethnicity, first_pos)
+SELECT patient_id, arg_max(gender, first_pos) AS gender, arg_max(ethnicity, first_pos) AS ethnicity
 FROM triples GROUP BY patient_id
 """
 
 UNITS_SQL = f"""
 WITH {_FILLED_SQL}
-SELECT icu_id, first(icu_type ORDER BY line_no), first(hospital_id ORDER BY line_no),
-       first(icu_admit_source ORDER BY line_no)
+SELECT icu_id, first(icu_type ORDER BY line_no) AS icu_type, first(hospital_id ORDER BY line_no) AS hospital_id,
+       first(icu_admit_source ORDER BY line_no) AS icu_admit_source
 FROM filled GROUP BY icu_id
 """
 
 DIAGNOSES_SQL = f"""
 WITH {_FILLED_SQL}
-SELECT apache_3j_diagnosis AS diagnosis_code, first(apache_3j_bodysystem ORDER BY line_no)
+SELECT apache_3j_diagnosis AS diagnosis_code, first(apache_3j_bodysystem ORDER BY line_no) AS body_system
 FROM filled GROUP BY apache_3j_diagnosis
 """
 

@@ -213,22 +213,25 @@ _FIRST_SQL = ("first_rows AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number()
 
 ICU_MORTALITY_SQL = f"""
 WITH {_FIRST_SQL}
-SELECT icu_id, count(*), CAST(sum(CASE WHEN died_in_hospital = 1 THEN 1 ELSE 0 END) AS BIGINT),
-       sum(CASE WHEN died_in_hospital = 1 THEN 1 ELSE 0 END) / count(*)
+SELECT icu_id, count(*) AS encounters,
+       CAST(sum(CASE WHEN died_in_hospital = 1 THEN 1 ELSE 0 END) AS BIGINT) AS deaths,
+       sum(CASE WHEN died_in_hospital = 1 THEN 1 ELSE 0 END) / count(*) AS death_rate
 FROM first_rows GROUP BY icu_id
 """
 
 BODY_SYSTEM_OUTCOMES_SQL = f"""
 WITH {_FIRST_SQL}
-SELECT apache_3j_bodysystem, count(*), CAST(sum(CASE WHEN died_in_hospital = 1 THEN 1 ELSE 0 END) AS BIGINT),
-       sum(CASE WHEN died_in_hospital = 1 THEN 1 ELSE 0 END) / count(*), avg(age)
+SELECT apache_3j_bodysystem AS body_system, count(*) AS encounters,
+       CAST(sum(CASE WHEN died_in_hospital = 1 THEN 1 ELSE 0 END) AS BIGINT) AS deaths,
+       sum(CASE WHEN died_in_hospital = 1 THEN 1 ELSE 0 END) / count(*) AS death_rate, avg(age) AS mean_age
 FROM first_rows GROUP BY apache_3j_bodysystem
 """
 
 PATIENT_READMISSIONS_SQL = f"""
 WITH {_FIRST_SQL}
-SELECT patient_id, count(*), CAST(sum(CASE WHEN died_in_hospital = 1 THEN 1 ELSE 0 END) AS BIGINT),
-       count(DISTINCT icu_id)
+SELECT patient_id, count(*) AS encounters,
+       CAST(sum(CASE WHEN died_in_hospital = 1 THEN 1 ELSE 0 END) AS BIGINT) AS deaths,
+       count(DISTINCT icu_id) AS units
 FROM first_rows GROUP BY patient_id HAVING count(*) >= 2
 """
 
@@ -252,11 +255,12 @@ METRIC_SUMMARY_SQL = f"""
 WITH {_FIRST_SQL},
 m AS (SELECT encounter_id, {", ".join(_METRIC_NAMES)} FROM first_rows),
 long AS (SELECT * FROM m UNPIVOT INCLUDE NULLS (v FOR metric_name IN ({", ".join(_METRIC_NAMES)})))
-SELECT metric_name, count(v), count(*) - count(v), avg(v), stddev_samp(v), min(v), max(v)
+SELECT metric_name, count(v) AS measured, count(*) - count(v) AS missing, avg(v) AS mean,
+       stddev_samp(v) AS stddev, min(v) AS min_value, max(v) AS max_value
 FROM long GROUP BY metric_name
 """
 
 ENCOUNTER_MEASUREMENTS_WIDE_SQL = f"""
 WITH {_FIRST_SQL}
-SELECT encounter_id, {", ".join(f"coalesce({m}, 0.0)" for m in _METRIC_NAMES)} FROM first_rows
+SELECT encounter_id, {", ".join(f"coalesce({m}, 0.0) AS {m}" for m in _METRIC_NAMES)} FROM first_rows
 """

@@ -170,14 +170,15 @@ WITH b AS ({media.SHOWS_GENRES_SQL}), c AS ({media.GENRES_SQL}), s AS ({media.SH
 per AS (SELECT genre_id, count(*) AS shows, count(CASE WHEN type = 'Movie' THEN 1 END) AS movies,
                count(CASE WHEN type = 'TV Show' THEN 1 END) AS tv
         FROM b LEFT JOIN s USING (show_id) WHERE show_id IS NOT NULL GROUP BY genre_id)
-SELECT genre_id, name, coalesce(shows, 0), coalesce(movies, 0), coalesce(tv, 0)
+SELECT genre_id, name, coalesce(shows, 0) AS shows, coalesce(movies, 0) AS movies,
+       coalesce(tv, 0) AS tv_shows
 FROM c LEFT JOIN per USING (genre_id)
 """
 
 COUNTRY_GENRE_COUNTS_SQL = f"""
 WITH cb AS ({media.SHOWS_COUNTRIES_SQL}), gb AS ({media.SHOWS_GENRES_SQL}),
 cc AS ({media.COUNTRIES_SQL}), gc AS ({media.GENRES_SQL})
-SELECT cc.name, gc.name, count(DISTINCT cb.show_id)
+SELECT cc.name AS country, gc.name AS genre, count(DISTINCT cb.show_id) AS shows
 FROM cb JOIN gb ON cb.show_id = gb.show_id
 JOIN cc ON cc.country_id = cb.country_id JOIN gc ON gc.genre_id = gb.genre_id
 GROUP BY ALL
@@ -193,18 +194,22 @@ t AS (SELECT type, regexp_replace(date_added, '^{media._WS}+|{media._WS}+$', '',
 p AS (SELECT type,
         CASE WHEN regexp_full_match(d, '(January|February|March|April|May|June|July|August|September|October|November|December) ([1-9]|[12][0-9]|3[01]), [0-9]{{4}}')
              THEN try_strptime(d, '%B %-d, %Y') END AS dt FROM t)
-SELECT CAST(year(dt) AS INTEGER), CAST(month(dt) AS INTEGER), type, count(*) FROM p GROUP BY ALL
+SELECT CAST(year(dt) AS INTEGER) AS year, CAST(month(dt) AS INTEGER) AS month, type, count(*) AS shows
+FROM p GROUP BY ALL
 """
 
 MOVIE_DURATION_BY_RATING_SQL = f"""
 WITH s AS ({media.SHOWS_SQL}),
 m AS (SELECT rating, CAST(regexp_extract(duration, '^([0-9]+) min$', 1) AS BIGINT) AS minutes
       FROM s WHERE type = 'Movie' AND regexp_full_match(duration, '[0-9]+ min'))
-SELECT rating, count(*), avg(minutes), min(minutes), max(minutes) FROM m GROUP BY rating
+SELECT rating, count(*) AS movies, avg(minutes) AS avg_minutes, min(minutes) AS min_minutes,
+       max(minutes) AS max_minutes
+FROM m GROUP BY rating
 """
 
 CO_ACTOR_PAIRS_SQL = f"""
 WITH b AS ({media.SHOWS_ACTORS_SQL})
-SELECT x.actor_id, y.actor_id, count(*) FROM b x JOIN b y ON x.show_id = y.show_id
+SELECT x.actor_id AS actor_a, y.actor_id AS actor_b, count(*) AS shows
+FROM b x JOIN b y ON x.show_id = y.show_id
 WHERE x.actor_id < y.actor_id GROUP BY ALL HAVING count(*) >= 2
 """

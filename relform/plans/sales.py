@@ -155,8 +155,8 @@ SELECT StockCode, first(Description ORDER BY line_no) AS Description FROM clean
 
 INVOICES_SQL = f"""
 WITH {CLEAN_LINES_SQL}
-SELECT InvoiceNo, first(CustomerID ORDER BY line_no), first(Date ORDER BY line_no),
-       first(Time ORDER BY line_no)
+SELECT InvoiceNo, first(CustomerID ORDER BY line_no) AS CustomerID, first(Date ORDER BY line_no) AS Date,
+       first(Time ORDER BY line_no) AS Time
 FROM clean GROUP BY InvoiceNo
 """
 
