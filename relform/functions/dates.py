@@ -33,19 +33,17 @@ def _part(c: Column, pattern: str, idx: int) -> Column:
 def parse_invoice_ts(c: str | Column) -> Column:
     """Parse ``M/d/yyyy H:mm`` to a timestamp without time zone.
 
-    The shape is checked by a regular expression and the calendar by
-    ``try_make_timestamp_ntz``, so 2/29/2019, hour 24 or minute 60 give null
-    rather than an error, and no session time zone is involved.
+    The shape is checked by one regular expression, the parts are cut by one
+    split, and the calendar is checked by ``try_make_timestamp_ntz``: 2/29/2019,
+    hour 24 or minute 60 give null rather than an error, and no session time zone
+    is involved.
     """
     c = _col(c)
-    p = INVOICE_TS_PATTERN
-    return F.when(
-        c.rlike(p),
-        F.try_make_timestamp_ntz(
-            _part(c, p, 3), _part(c, p, 1), _part(c, p, 2), _part(c, p, 4), _part(c, p, 5),
-            F.lit(0),
-        ),
-    )
+    # The split is evaluated unconditionally (text of the wrong shape becomes null
+    # first), so Spark computes it once and shares it among the five parts.
+    parts = F.split(F.when(c.rlike(INVOICE_TS_PATTERN), c), "[/ :]", 5)
+    num = [parts[i].cast("int") for i in range(5)]
+    return F.try_make_timestamp_ntz(num[2], num[0], num[1], num[3], num[4], F.lit(0))
 
 
 def date_of(ts: str | Column) -> Column:
@@ -54,8 +52,12 @@ def date_of(ts: str | Column) -> Column:
 
 
 def time_of(ts: str | Column) -> Column:
-    """Time of day as ``HH:mm:ss``; null stays null."""
-    return F.date_format(_col(ts), "HH:mm:ss")
+    """Time of day as ``HH:mm:ss``, read from the timestamp's fields (no time zone)."""
+    ts = _col(ts)
+    return F.when(
+        ts.isNotNull(),
+        F.format_string("%02d:%02d:%02d", F.hour(ts), F.minute(ts), F.second(ts)),
+    )
 
 
 def month_number(name: Column) -> Column:

@@ -19,6 +19,7 @@ CASES = [
     (r.hourly_sales_profile, r.HOURLY_SALES_PROFILE_SQL),
     (r.invoice_exact_duplicates, r.INVOICE_EXACT_DUPLICATES_SQL),
     (r.late_line_report, r.LATE_LINE_REPORT_SQL),
+    (r.product_pair_counts, r.PRODUCT_PAIR_COUNTS_SQL),
 ]
 IDS = [c[0].__name__ for c in CASES]
 
