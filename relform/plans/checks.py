@@ -91,6 +91,20 @@ def _all_tables(spark: SparkSession, tables_dir: str, jobs=("media", "sales", "c
     return out
 
 
+def loadable_tables(tables: dict[str, DataFrame], specs: dict[str, TableSpec]) -> dict[str, DataFrame]:
+    """Rows a load would accept: no broken type rule, and every foreign key present in
+    the (already filtered) parent. ``specs`` must list parents before children."""
+    kept = {}
+    for name, df in tables.items():
+        spec = specs.get(name)
+        rows = accepted_rows(df, spec) if spec else df
+        for fk in spec.foreign_keys if spec else ():
+            parents = kept[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct()
+            rows = rows.join(parents, fk.column, "left_semi")
+        kept[name] = rows.select(*df.columns)
+    return kept
+
+
 def media_type_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Media rows the declared column types and keys would refuse, with the reason."""
     tables = _all_tables(spark, tables_dir, ("media",))

@@ -86,6 +86,51 @@ def write_clinical_script(spark: SparkSession, encounters_path: str, out_path: s
     return write_script(clinical_script_rows(spark.read.parquet(encounters_path), limit), out_path)
 
 
+def _declared_script_rows(tables: dict, ddl: dict) -> DataFrame:
+    return script_rows({name: tables[name] for name in ddl}, ddl, named=False)
+
+
+def media_script_rows(titles: DataFrame) -> DataFrame:
+    """Media script: declared DDL and positional inserts of the rows a load accepts."""
+    from relform.plans.checks import MEDIA_SPECS, loadable_tables
+
+    return _declared_script_rows(loadable_tables(media.media_tables(titles), MEDIA_SPECS),
+                                 media.DECLARED_DDL)
+
+
+def sales_script_rows(lines: DataFrame) -> DataFrame:
+    """Sales script: declared DDL and positional inserts of the rows a load accepts,
+    with money rounded to two decimals and quantities as 32-bit integers."""
+    from relform.plans.checks import SALES_SPECS, conform_order_details, loadable_tables
+
+    tables = sales.sales_tables(lines)
+    kept = loadable_tables({k: v for k, v in tables.items() if k != "Order_Details"}, SALES_SPECS)
+    kept["Order_Details"] = conform_order_details(tables["Order_Details"])
+    return _declared_script_rows(kept, sales.DECLARED_DDL)
+
+
+def media_sql_script(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insert statements of the media script: (section, table_name, statement)."""
+    rows = media_script_rows(read_table(spark, tables_dir, "titles"))
+    return rows.where(F.col("kind") == 1).select("section", "table_name", "statement")
+
+
+def sales_sql_script(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Insert statements of the sales script: (section, table_name, statement)."""
+    rows = sales_script_rows(read_table(spark, tables_dir, "invoice_lines"))
+    return rows.where(F.col("kind") == 1).select("section", "table_name", "statement")
+
+
+def write_media_script(spark: SparkSession, titles_path: str, out_path: str) -> int:
+    """Write the whole media script (BEGIN, DDL, inserts in load order, COMMIT)."""
+    return write_script(media_script_rows(spark.read.parquet(titles_path)), out_path)
+
+
+def write_sales_script(spark: SparkSession, lines_path: str, out_path: str) -> int:
+    """Write the whole sales script (BEGIN, DDL, inserts in load order, COMMIT)."""
+    return write_script(sales_script_rows(spark.read.parquet(lines_path)), out_path)
+
+
 def normalized_tables(spark: SparkSession, tables_dir: str) -> list[tuple[str, str, DataFrame]]:
     """(job, table_name, table) for the eighteen tables of the three jobs."""
     out = []
