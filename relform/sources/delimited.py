@@ -146,7 +146,8 @@ def _null_tokens(c: Column) -> Column:
 
 
 def parse_records(
-    records: DataFrame, columns: Sequence[tuple[str, str]] = INVOICE_COLUMNS
+    records: DataFrame, columns: Sequence[tuple[str, str]] = INVOICE_COLUMNS,
+    header: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Parse record texts into typed rows; return (rows, quarantine).
 
@@ -155,7 +156,7 @@ def parse_records(
     Quarantine rows carry ``file_name, record_no, reason, text``.
     """
     names = [c for c, _ in columns]
-    expected_header = ",".join(names)
+    expected_header = header if header is not None else ",".join(names)
     headers = records.where(F.col("record") == 1).select(
         "file_name", (F.regexp_replace("text", "^\ufeff", "") == F.lit(expected_header)).alias("_header_ok")
     )
