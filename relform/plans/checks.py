@@ -172,6 +172,32 @@ def products_load_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
     return insert_if_absent(target, batch, ["StockCode"], stamp_col="loaded_at")[1]
 
 
+def load_products_if_absent(spark: SparkSession, target_path: str, tables_dir: str) -> int:
+    """Append the sales job's products whose code the stored target lacks; return rows added.
+
+    The target is appended to, never rewritten: loaded rows keep their description
+    and load time. Rerunning the same batch adds nothing, and a rerun after a stop
+    adds exactly the rows the stopped run did not commit.
+    """
+    target = spark.read.parquet(target_path)
+    batch = sales.products(spark, tables_dir).where(F.col("StockCode").isNotNull())
+    fresh = batch.join(target.select("StockCode"), "StockCode", "left_anti").withColumn(
+        "loaded_at", F.current_timestamp().cast(dict(target.dtypes)["loaded_at"])
+    )
+    return write_counted_append(fresh.select(*target.columns), target_path)
+
+
+def write_counted_append(df: DataFrame, path: str) -> int:
+    """Append ``df`` to the Parquet table at ``path``; return the rows appended."""
+    import uuid
+
+    from pyspark.sql import Observation
+
+    obs = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    return int(obs.get["rows"])
+
+
 # Dependencies the jobs assume: key -> the columns that should depend on it alone.
 DEPENDENCIES = [
     ("titles", "show_id", None),

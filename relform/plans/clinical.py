@@ -133,6 +133,21 @@ def keyed_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
     return unpivot_metrics(first, ["encounter_id"], metrics, fill=0.0)
 
 
+def write_keyed_measurements(spark: SparkSession, encounters_path: str, out_path: str) -> None:
+    """Write the keyed measurement table partitioned by metric_name.
+
+    Partitions are replaced (dynamic partition overwrite), so loading again after
+    a stop replaces each metric's rows instead of adding a second copy; within a
+    partition encounter_id is unique.
+    """
+    raw = spark.read.parquet(encounters_path)
+    metrics = metric_columns(raw)
+    first = first_per_key(raw, ["encounter_id"], metrics, ORDER_COL)
+    keyed = unpivot_metrics(first, ["encounter_id"], metrics, fill=0.0)
+    (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("metric_name").parquet(out_path))
+
+
 def run_clinical_job(spark: SparkSession, encounters_path: str, out_dir: str) -> str:
     """Run the whole clinical job and write the five tables as one committed set."""
     from relform.operators.tableset import write_table_set
