@@ -171,16 +171,23 @@ def late_flags(lines: DataFrame, prev_max) -> DataFrame:
     return scanned.withColumn("too_late", F.coalesce(late, F.lit(False))).drop("_before")
 
 
-def stream_hourly_revenue(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def stream_hourly_revenue(
+    spark: SparkSession, tables_dir: str, out_dir: str, table: str = "invoice_lines",
+    max_files: int | None = None,
+) -> DataFrame:
     """Revenue per hour of invoice time; copies count once, very late lines are dropped.
 
     Per batch: lateness against the newest earlier event time (carried between
-    batches as one value), copies removed against all lines kept before, and the
+    batches as one value), copies removed against the lines kept before, and the
     hour totals of the batch appended as deltas. A window is final once the
     newest event time is the allowance past its end: any later line for it is
     too late by construction, so it receives no more deltas.
+
+    Only kept lines within the allowance of the newest event time can match a
+    line that is not too late, so earlier kept lines are stored by event month
+    and each batch reads just the months inside that horizon.
     """
-    stream = table_stream(spark, tables_dir, "invoice_lines")
+    stream = table_stream(spark, tables_dir, table, max_files)
     seen_dir, delta_dir, progress_dir = (os.path.join(out_dir, d) for d in ("seen", "deltas", "progress"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -190,17 +197,17 @@ def stream_hourly_revenue(spark: SparkSession, tables_dir: str, out_dir: str) ->
         prev_max = F.lit(prev).cast("timestamp_ntz")
         flagged = late_flags(clean, prev_max)
         kept = flagged.where(~F.col("too_late")).select(*sales.LINE_COLUMNS, "event_time")
-        seen = _earlier(spark, seen_dir, batch_id, _SEEN_SCHEMA)
+        seen = _recent_seen(spark, seen_dir, batch_id, prev)
         cond = [kept[c].eqNullSafe(seen[c]) for c in sales.LINE_COLUMNS]
         fresh = kept.join(seen, cond, "left_anti").dropDuplicates(sales.LINE_COLUMNS)
-        fresh.select(*sales.LINE_COLUMNS).write.mode("overwrite").parquet(_batch_path(seen_dir, batch_id))
-        fresh_again = spark.read.parquet(_batch_path(seen_dir, batch_id))
-        with_time = fresh_again.withColumn(
-            "window_start",
-            F.try_make_timestamp_ntz(F.year("Date"), F.month("Date"), F.dayofmonth("Date"),
-                                     F.substring("Time", 1, 2).cast("int"), F.lit(0), F.lit(0)),
-        )
-        deltas = with_time.groupBy("window_start").agg(
+        month = F.trunc(F.to_date("event_time"), "month")
+        (fresh.withColumn("event_month", month).withColumn("batch_id", F.lit(batch_id))
+         .repartition("event_month")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("event_month", "batch_id").parquet(seen_dir))
+        written = spark.read.schema(_SEEN_SCHEMA + ", event_time timestamp_ntz, event_month date, batch_id long") \
+            .parquet(seen_dir).where(F.col("batch_id") == batch_id)
+        deltas = written.groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start")).agg(
             F.count(F.lit(1)).alias("lines"),
             F.coalesce(F.sum(F.col("Quantity") * F.col("UnitPrice")), F.lit(0.0)).alias("revenue"),
         )
@@ -213,6 +220,20 @@ def stream_hourly_revenue(spark: SparkSession, tables_dir: str, out_dir: str) ->
     return hourly_totals(spark, delta_dir)
 
 
+def _recent_seen(spark: SparkSession, seen_dir: str, batch_id: int, prev_max) -> DataFrame:
+    """Kept lines of earlier batches whose event time lies inside the allowance of
+    ``prev_max`` (the only ones a line that is not too late can equal)."""
+    schema = _SEEN_SCHEMA + ", event_time timestamp_ntz"
+    if batch_id == 0 or prev_max is None or not _exists(spark, seen_dir):
+        return spark.createDataFrame([], schema)
+    horizon = F.lit(prev_max).cast("timestamp_ntz") - F.expr(f"INTERVAL {LATENESS_ALLOWANCE}")
+    stored = spark.read.schema(schema + ", event_month date, batch_id long").parquet(seen_dir)
+    return stored.where(
+        (F.col("batch_id") < batch_id) & (F.col("event_month") >= F.trunc(F.to_date(horizon), "month"))
+        & (F.col("event_time") >= horizon)
+    ).select(*sales.LINE_COLUMNS, "event_time")
+
+
 def hourly_totals(spark: SparkSession, delta_dir: str) -> DataFrame:
     """Current totals per hour window from the appended deltas."""
     deltas = spark.read.schema(_DELTA_SCHEMA + ", batch_id long").parquet(delta_dir)

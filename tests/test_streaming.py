@@ -54,3 +54,20 @@ def test_restart_between_deliveries(spark, odd, tmp_path):
         f.rename(src / f.name)
     got = jobs.stream_order_details(spark, str(src), out, table="invoice_lines.part*", max_files=1)
     assert rows_of_spark(got) == rows_of_spark(sales.order_details(spark, odd))
+
+
+def test_hourly_revenue_across_batches_and_restart(spark, odd, tmp_path):
+    src = tmp_path / "in"
+    src.mkdir()
+    _split_lines(odd, src, 5)
+    later = tmp_path / "later"
+    later.mkdir()
+    files = sorted(src.iterdir())
+    for f in files[3:]:
+        f.rename(later / f.name)
+    out = str(tmp_path / "out")
+    jobs.stream_hourly_revenue(spark, str(src), out, table="invoice_lines.part*", max_files=1)
+    for f in sorted(later.iterdir()):
+        f.rename(src / f.name)
+    got = jobs.stream_hourly_revenue(spark, str(src), out, table="invoice_lines.part*", max_files=1)
+    assert_same_rows(got, jobs.HOURLY_REVENUE_SQL, odd)
