@@ -10,6 +10,7 @@ that reads back as the same double), NaN and infinities quoted, null as NULL.
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,40 @@ from relform.functions.text import sql_safe_name
 from relform.operators.tableset import write_counted
 
 
+# PostgreSQL reserved key words (they cannot be bare column or table names).
+RESERVED_WORDS = frozenset("""
+all analyse analyze and any array as asc asymmetric both case cast check collate column
+constraint create current_catalog current_date current_role current_time current_timestamp
+current_user default deferrable desc distinct do else end except false fetch for foreign from
+grant group having in initially intersect into lateral leading limit localtime localtimestamp
+not null offset on only or order placing primary references returning select session_user
+some symmetric system_user table then to trailing true union unique user using variadic when
+where window with
+""".split())
+
+_BARE = re.compile(r"^[a-z_][a-z0-9_]*$")
+
+
+def sql_identifier(name: str) -> str:
+    """A name as PostgreSQL reads it: bare when safe, else double-quoted."""
+    if _BARE.match(name) and name not in RESERVED_WORDS:
+        return name
+    return '"' + name.replace('"', '""') + '"'
+
+
+def sql_column_names(columns: Sequence[str]) -> list[str]:
+    """SQL-safe, quoted-if-needed names of ``columns``; raises on an empty or clashing name."""
+    safe = [sql_safe_name(c) for c in columns]
+    seen: dict[str, str] = {}
+    for original, name in zip(columns, safe, strict=True):
+        if not name:
+            raise ValueError(f"column {original!r} has no SQL-safe name")
+        if name in seen:
+            raise ValueError(f"columns {seen[name]!r} and {original!r} both become {name!r}")
+        seen[name] = original
+    return [sql_identifier(n) for n in safe]
+
+
 def sql_literal(c: Column, dtype) -> Column:
     """Render one column as PostgreSQL literals."""
     if isinstance(dtype, (DoubleType, FloatType)):
@@ -48,7 +83,7 @@ def insert_statements(df: DataFrame, table: str, named: bool = True) -> Column:
 
     Column names are made SQL-safe; the constant prefix is one literal.
     """
-    names = [sql_safe_name(c) for c in df.columns]
+    names = sql_column_names(df.columns)
     cols = f" ({', '.join(names)})" if named else ""
     values = F.concat_ws(", ", *[sql_literal(F.col(f.name), f.dataType) for f in df.schema.fields])
     return F.concat(F.lit(f"INSERT INTO {table}{cols} VALUES ("), values,
@@ -73,13 +108,15 @@ def create_table_sql(
     """``CREATE TABLE IF NOT EXISTS`` with types from the schema, an inline primary key
     and ``FOREIGN KEY (col) REFERENCES parent(col)`` clauses."""
     parts = []
-    for f in df.schema.fields:
-        line = f"    {sql_safe_name(f.name)} {inferred_sql_type(f.dataType)}"
+    names = sql_column_names(df.columns)
+    for f, name in zip(df.schema.fields, names, strict=True):
+        line = f"    {name} {inferred_sql_type(f.dataType)}"
         if f.name == primary_key:
             line += " PRIMARY KEY"
         parts.append(line)
     for col, parent, parent_col in foreign_keys:
-        parts.append(f"    FOREIGN KEY ({sql_safe_name(col)}) REFERENCES {parent}({sql_safe_name(parent_col)})")
+        parts.append(f"    FOREIGN KEY ({sql_column_names([col])[0]}) "
+                     f"REFERENCES {parent}({sql_column_names([parent_col])[0]})")
     return f"CREATE TABLE IF NOT EXISTS {table} (\n" + ",\n".join(parts) + "\n);"
 
 

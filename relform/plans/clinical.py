@@ -65,6 +65,11 @@ def units_table(clean: DataFrame) -> DataFrame:
 
 
 def diagnoses_table(clean: DataFrame) -> DataFrame:
+    """Per diagnosis code the first row's body system. The pair is renamed only when
+    both columns are delivered; a lone diagnosis column is just made distinct."""
+    present = [c for c in DIAGNOSIS_SOURCE if c in clean.columns]
+    if len(present) < len(DIAGNOSIS_SOURCE):
+        return clean.select(*present).distinct()
     renamed = clean.select(
         ORDER_COL,
         F.col(DIAGNOSIS_SOURCE[0]).alias(DIAGNOSIS_COLUMNS[0]),

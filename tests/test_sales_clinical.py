@@ -70,3 +70,12 @@ def test_patient_keeps_last_distinct(spark):
                                      "ethnicity string")
     got = sorted(tuple(r) for r in clinical.patients_table(clinical.clean_encounters(df)).collect())
     assert got == [(10, "M", "Asian"), (11, "N/A", "Hispanic")]
+
+
+def test_lone_diagnosis_column_is_not_renamed(spark):
+    # Invented rows with a diagnosis code but no body-system column.
+    df = spark.createDataFrame([(1, 1, 501.05), (2, 2, 501.05), (3, 3, None)],
+                               "line_no long, encounter_id long, apache_3j_diagnosis double")
+    got = clinical.diagnoses_table(clinical.clean_encounters(df))
+    assert got.columns == ["apache_3j_diagnosis"]
+    assert sorted(r[0] for r in got.collect()) == [0.0, 501.05]
