@@ -73,9 +73,12 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 # --- measurements: a stateless unpivot with an exactly-once file sink ---------
 
-def stream_measurements(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def stream_measurements(
+    spark: SparkSession, tables_dir: str, out_dir: str, table: str = "encounters",
+    max_files: int | None = None,
+) -> DataFrame:
     """Append the long measurement rows of each arriving encounter row; return the table."""
-    rows = table_stream(spark, tables_dir, "encounters")
+    rows = table_stream(spark, tables_dir, table, max_files)
     clean = fill_by_type(drop_named_like(rows, "unnamed"), exclude=[ORDER_COL])
     long = unpivot_metrics(clean, ["encounter_id"], metric_columns(clean), fill=0.0)
     data = os.path.join(out_dir, "data")
@@ -88,9 +91,12 @@ def stream_measurements(spark: SparkSession, tables_dir: str, out_dir: str) -> D
 _CUSTOMER_SCHEMA = "CustomerID long, Country string, line_no long"
 
 
-def stream_first_customers(spark: SparkSession, tables_dir: str, out_dir: str) -> DataFrame:
+def stream_first_customers(
+    spark: SparkSession, tables_dir: str, out_dir: str, table: str = "invoice_lines",
+    max_files: int | None = None,
+) -> DataFrame:
     """Append-only customer table: a customer is added when its first line arrives."""
-    lines = table_stream(spark, tables_dir, "invoice_lines")
+    lines = table_stream(spark, tables_dir, table, max_files)
     data = os.path.join(out_dir, "data")
 
     def add_new(batch: DataFrame, batch_id: int) -> None:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-import pandas as pd
+import pyarrow.parquet as pq
 
 from relform.plans import clinical, sales
 from relform.streaming import jobs
@@ -33,10 +33,10 @@ def test_hourly_revenue_stream(spark, odd, tmp_path):
 
 def _split_lines(src: str, dst, parts: int):
     """Write invoice_lines as several files in line_no order (made-up delivery waves)."""
-    df = pd.read_parquet(os.path.join(src, "invoice_lines.parquet")).sort_values("line_no")
-    size = -(-len(df) // parts)
+    table = pq.read_table(os.path.join(src, "invoice_lines.parquet")).sort_by("line_no")
+    size = -(-table.num_rows // parts)
     for i in range(parts):
-        df.iloc[i * size:(i + 1) * size].to_parquet(dst / f"invoice_lines.part{i:03d}.parquet")
+        pq.write_table(table.slice(i * size, size), dst / f"invoice_lines.part{i:03d}.parquet")
 
 
 def test_restart_between_deliveries(spark, odd, tmp_path):
@@ -71,3 +71,19 @@ def test_hourly_revenue_across_batches_and_restart(spark, odd, tmp_path):
         f.rename(src / f.name)
     got = jobs.stream_hourly_revenue(spark, str(src), out, table="invoice_lines.part*", max_files=1)
     assert_same_rows(got, jobs.HOURLY_REVENUE_SQL, odd)
+
+
+def test_first_customers_across_batches_and_restart(spark, odd, tmp_path):
+    src = tmp_path / "in"
+    src.mkdir()
+    _split_lines(odd, src, 4)
+    later = tmp_path / "later"
+    later.mkdir()
+    for f in sorted(src.iterdir())[2:]:
+        f.rename(later / f.name)
+    out = str(tmp_path / "out")
+    jobs.stream_first_customers(spark, str(src), out, table="invoice_lines.part*", max_files=1)
+    for f in sorted(later.iterdir()):
+        f.rename(src / f.name)
+    got = jobs.stream_first_customers(spark, str(src), out, table="invoice_lines.part*", max_files=1)
+    assert rows_of_spark(got) == rows_of_spark(sales.customers(spark, odd))
