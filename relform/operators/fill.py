@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
 
 from relform.functions.text import MISSING_TEXT
 
@@ -24,20 +24,29 @@ def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
 
 
 def fill_zero_int(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Fill nulls with 0 and truncate to a 64-bit integer (``-1.9`` gives ``-1``)."""
+    """Fill nulls (and NaN) with 0 and truncate to a 64-bit integer (``-1.9`` gives ``-1``)."""
     present = [c for c in cols if c in df.columns]
-    return df.withColumns(
-        {c: F.coalesce(F.col(c).cast("double").cast("long"), F.lit(0).cast("long")) for c in present}
-    )
+    out = {}
+    for c in present:
+        as_double = F.col(c).cast("double")
+        whole = F.when(~F.isnan(as_double), as_double).try_cast("long")
+        out[c] = F.coalesce(whole, F.lit(0).cast("long"))
+    return df.withColumns(out)
 
 
 def fill_by_type(df: DataFrame, exclude: Sequence[str] = ()) -> DataFrame:
-    """Fill every numeric column with 0 and every text column with ``'N/A'``."""
+    """Fill every numeric column with 0 and every text column with ``'N/A'``.
+
+    A floating NaN counts as missing, like a null.
+    """
     fills = {}
     for field in df.schema.fields:
         if field.name in exclude:
             continue
-        if isinstance(field.dataType, NumericType):
+        if isinstance(field.dataType, (DoubleType, FloatType)):
+            c = F.col(field.name)
+            fills[field.name] = F.when(c.isNull() | F.isnan(c), F.lit(0).cast(field.dataType)).otherwise(c)
+        elif isinstance(field.dataType, NumericType):
             fills[field.name] = F.coalesce(F.col(field.name), F.lit(0).cast(field.dataType))
         elif isinstance(field.dataType, StringType):
             fills[field.name] = F.coalesce(F.col(field.name), F.lit(MISSING_TEXT))
