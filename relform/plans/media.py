@@ -18,7 +18,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from relform.operators.catalog import list_bridge, list_catalog, list_items
 from relform.operators.dedup import first_per_key
