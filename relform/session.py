@@ -40,9 +40,9 @@ def checkpoint_dir(spark: SparkSession) -> str:
     silently fall back to a machine-local folder, so this raises.
     """
     sc = spark.sparkContext
-    current = sc._jsc.sc().getCheckpointDir()
-    if current.isDefined():
-        return current.get()
+    current = sc.getCheckpointDir()
+    if current:
+        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         sc.setCheckpointDir(configured)

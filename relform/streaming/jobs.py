@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -58,17 +59,23 @@ def _batch_path(out_dir: str, batch_id: int) -> str:
 
 def _earlier(spark: SparkSession, out_dir: str, batch_id: int, schema: str) -> DataFrame:
     """Rows written by batches before ``batch_id`` (empty before the first write)."""
-    if batch_id == 0 or not _exists(spark, out_dir):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema + ", batch_id long").parquet(out_dir).where(
-        F.col("batch_id") < batch_id
-    ).drop("batch_id")
+    empty = spark.createDataFrame([], schema)
+    if batch_id == 0:
+        return empty
+    stored = _stored(spark, out_dir, schema + ", batch_id long")
+    if stored is None:
+        return empty
+    return stored.where(F.col("batch_id") < batch_id).drop("batch_id")
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame | None:
+    """The Parquet table at ``path`` read with ``schema``, or None when nothing is there yet."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.inputFiles()
+        return df
+    except AnalysisException:
+        return None
 
 
 # --- measurements: a stateless unpivot with an exactly-once file sink ---------
@@ -230,16 +237,29 @@ def _recent_seen(spark: SparkSession, seen_dir: str, batch_id: int, prev_max) ->
     """Kept lines of earlier batches whose event time lies inside the allowance of
     ``prev_max`` (the only ones a line that is not too late can equal)."""
     schema = _SEEN_SCHEMA + ", event_time timestamp_ntz"
-    if batch_id == 0 or prev_max is None or not _exists(spark, seen_dir):
+    stored = None
+    if batch_id > 0 and prev_max is not None:
+        stored = _stored(spark, seen_dir, schema + ", event_month date, batch_id long")
+    if stored is None:
         return spark.createDataFrame([], schema)
     horizon = F.lit(prev_max).cast("timestamp_ntz") - F.expr(f"INTERVAL {LATENESS_ALLOWANCE}")
-    stored = spark.read.schema(schema + ", event_month date, batch_id long").parquet(seen_dir)
     return stored.where(
         (F.col("batch_id") < batch_id) & (F.col("event_month") >= F.trunc(F.to_date(horizon), "month"))
         & (F.col("event_time") >= horizon)
     ).select(*sales.LINE_COLUMNS, "event_time")
 
 
+def finalized_windows(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Hour windows that can no longer change: the newest event time seen is at least
+    the lateness allowance past the window's end."""
+    progress = spark.read.schema(_PROGRESS_SCHEMA + ", batch_id long").parquet(
+        os.path.join(out_dir, "progress"))
+    newest = progress.select(F.max("max_event")).scalar()
+    totals = hourly_totals(spark, os.path.join(out_dir, "deltas"))
+    done = F.col("window_start") + F.expr("INTERVAL 1 HOUR") + F.expr(f"INTERVAL {LATENESS_ALLOWANCE}")
+    return totals.where(done <= newest)
+
+
 def hourly_totals(spark: SparkSession, delta_dir: str) -> DataFrame:
     """Current totals per hour window from the appended deltas."""
     deltas = spark.read.schema(_DELTA_SCHEMA + ", batch_id long").parquet(delta_dir)

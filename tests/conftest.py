@@ -32,7 +32,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     # A checkpoint folder of our own only where the session names none.
-    if not session.sparkContext._jsc.sc().getCheckpointDir().isDefined() and not session.conf.get(
+    if not session.sparkContext.getCheckpointDir() and not session.conf.get(
         "spark.checkpoint.dir", None
     ):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="relform-ckpt-"))

@@ -71,6 +71,10 @@ def test_hourly_revenue_across_batches_and_restart(spark, odd, tmp_path):
         f.rename(src / f.name)
     got = jobs.stream_hourly_revenue(spark, str(src), out, table="invoice_lines.part*", max_files=1)
     assert_same_rows(got, jobs.HOURLY_REVENUE_SQL, odd)
+    final = jobs.finalized_windows(spark, out)
+    newest = max(r.window_start for r in got.collect())
+    assert 0 < final.count() < got.count()
+    assert all(r.window_start < newest for r in final.collect())
 
 
 def test_first_customers_across_batches_and_restart(spark, odd, tmp_path):
