@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from relform.functions.dates import parse_added_date
 from relform.functions.text import fold_name
 from relform.operators.graph import connected_components
+from relform.operators.pairs import pair_counts
 from relform.plans import media
 from relform.sources.tables import read_table
 
@@ -98,23 +99,15 @@ def movie_duration_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
 def co_actor_pairs(spark: SparkSession, tables_dir: str, min_shows: int = 2) -> DataFrame:
     """Pairs of actors sharing at least ``min_shows`` distinct shows.
 
-    An actor in fewer than ``min_shows`` shows cannot be in a qualifying pair, so
-    those links are dropped before the self-join (the a-priori rule); the pair
-    counts are then combined map-side, which absorbs the skew of popular actors.
+    Counted by :func:`relform.operators.pairs.pair_counts`: actors in fewer shows
+    are pruned first, and a show with a very large cast is never expanded into
+    all of its pairs while fewer such shows exist than ``min_shows``.
     """
     titles = _titles(spark, tables_dir)
-    links = media.catalog_and_bridge(titles, "actors")[1].where(F.col("show_id").isNotNull())
-    frequent = links.groupBy("actor_id").agg(F.count(F.lit(1)).alias("_n")).where(
-        F.col("_n") >= min_shows
-    ).select("actor_id")
-    kept = links.join(frequent, "actor_id", "left_semi")
-    a = kept.select("show_id", F.col("actor_id").alias("actor_a"))
-    b = kept.select("show_id", F.col("actor_id").alias("actor_b"))
-    pairs = a.join(b, "show_id").where(F.col("actor_a") < F.col("actor_b"))
-    return (
-        pairs.groupBy("actor_a", "actor_b").agg(F.count(F.lit(1)).alias("shows"))
-        .where(F.col("shows") >= min_shows)
-    )
+    links = media.catalog_and_bridge(titles, "actors")[1]
+    pairs = pair_counts(links, "show_id", "actor_id", min_shows)
+    return pairs.select(F.col("a").alias("actor_a"), F.col("b").alias("actor_b"),
+                        F.col("groups").alias("shows"))
 
 
 def actor_components(spark: SparkSession, tables_dir: str) -> DataFrame:

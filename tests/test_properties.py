@@ -86,3 +86,25 @@ def test_consolidate(spark, rows):
             assert math.isclose(got[key][1], sum(ps) / len(ps))
         else:
             assert got[key][1] is None
+
+
+membership = st.tuples(st.integers(0, 6), st.sampled_from(list("abcdefg")))
+
+
+@SETTINGS
+@given(st.lists(membership, min_size=1, max_size=40), st.integers(1, 3), st.integers(1, 4))
+def test_pair_counts_with_hot_groups(spark, rows, support, hot_size):
+    from itertools import combinations
+
+    from relform.operators.pairs import pair_counts
+
+    df = spark.createDataFrame(rows, "g long, i string")
+    got = {(r.a, r.b): r.groups for r in pair_counts(df, "g", "i", support, hot_size=hot_size).collect()}
+    groups = {}
+    for g, i in rows:
+        groups.setdefault(g, set()).add(i)
+    want = {}
+    for items in groups.values():
+        for a, b in combinations(sorted(items), 2):
+            want[(a, b)] = want.get((a, b), 0) + 1
+    assert got == {k: v for k, v in want.items() if v >= support}
