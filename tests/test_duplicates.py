@@ -68,3 +68,18 @@ def test_groups_are_components_of_pairs(spark, odd):
     want = {v: (min(c), len(c)) for c in comps.values() for v in c}
     got = {r.show_id: (r.group_id, r.size) for r in duplicates.show_duplicate_groups(spark, odd).collect()}
     assert got == want
+
+
+def test_jaccard_with_many_copies(spark):
+    # Made-up sets: five copies of one set, a near copy, and an unrelated set.
+    rows = [(f"c{i}", ["p", "q", "r", "s", "t"]) for i in range(5)] + [
+        ("near", ["p", "q", "r", "s", "t", "u"]), ("other", ["z"])]
+    df = spark.createDataFrame(rows, "id string, s array<string>")
+    got = {(r.a, r.b): round(r.similarity, 4) for r in jaccard_pairs(df, "id", "s", 0.8).collect()}
+    want = {}
+    ids = [f"c{i}" for i in range(5)]
+    for i, x in enumerate(ids):
+        for y in ids[i + 1:]:
+            want[(x, y)] = 1.0
+        want[(min(x, "near"), max(x, "near"))] = round(5 / 6, 4)
+    assert got == want
