@@ -108,3 +108,25 @@ def test_pair_counts_with_hot_groups(spark, rows, support, hot_size):
         for a, b in combinations(sorted(items), 2):
             want[(a, b)] = want.get((a, b), 0) + 1
     assert got == {k: v for k, v in want.items() if v >= support}
+
+
+def test_jobs_do_not_depend_on_partition_count(spark, odd):
+    from relform.plans import clinical, media, sales
+    from tests.conftest import rows_of_spark
+
+    def all_tables():
+        out = {}
+        out.update(media.media_tables(spark.read.parquet(f"{odd}/titles.parquet")))
+        out.update(sales.sales_tables(spark.read.parquet(f"{odd}/invoice_lines.parquet")))
+        out.update(clinical.clinical_tables(spark.read.parquet(f"{odd}/encounters.parquet")))
+        return {k: rows_of_spark(v) for k, v in out.items()}
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        few = all_tables()
+        spark.conf.set("spark.sql.shuffle.partitions", "17")
+        many = all_tables()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert few == many
