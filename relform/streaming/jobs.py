@@ -220,7 +220,10 @@ def stream_hourly_revenue(
          .partitionBy("event_month", "batch_id").parquet(seen_dir))
         written = spark.read.schema(_SEEN_SCHEMA + ", event_time timestamp_ntz, event_month date, batch_id long") \
             .parquet(seen_dir).where(F.col("batch_id") == batch_id)
-        deltas = written.groupBy(F.date_trunc("hour", "event_time").cast("timestamp_ntz").alias("window_start")).agg(
+        et = F.col("event_time")
+        hour_start = F.make_timestamp_ntz(F.year(et), F.month(et), F.dayofmonth(et), F.hour(et),
+                                          F.lit(0), F.lit(0))
+        deltas = written.groupBy(hour_start.alias("window_start")).agg(
             F.count(F.lit(1)).alias("lines"),
             F.coalesce(F.sum(F.col("Quantity") * F.col("UnitPrice")), F.lit(0.0)).alias("revenue"),
         )
