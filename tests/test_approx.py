@@ -1,4 +1,4 @@
-"""Approximate queries judged against exact answers with the allowed error."""
+"""Approximate queries checked against exact answers with the allowed error."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Clinical reports against reference SQL, brute force and the contract's tolerances."""
+"""Clinical reports against reference SQL, brute force and the allowed rank error."""
 
 from __future__ import annotations
 
