@@ -3,7 +3,7 @@
 A classifier learns that insults are toxic, but also that texts naming certain groups are,
 because these are insulted often; then it rejects harmless texts about them. To prevent
 that, training also swaps the group in each labelled text (identity terms are replaced by
-others of their set) and penalises every change this makes to the score.
+each other one of their set, and left out) and penalises every change this makes to the score.
 
 Features are the words of a text and their beginnings, which catches inflected and
 compounded forms. The vocabulary holds those most related to the label.
@@ -48,9 +48,14 @@ def features_in(words: set[str]) -> set[str]:
     return words.union(*({f"{w[:n]}*" for w in words if len(w) > n} for n in STEM_LENGTHS))
 
 
-def swap_terms(identity_terms: Iterable[tuple[str, ...]]) -> dict[str, str]:
-    """Each identity term with the next of its set."""
-    return {term: other for terms in identity_terms for term, other in zip(terms, terms[1:] + terms[:1])}
+def swaps(identity_terms: Iterable[tuple[str, ...]]) -> list[dict[str, str]]:
+    """Ways to replace every identity term: by the next of its set, the one after, and so on, or by nothing."""
+    sets = list(identity_terms)
+    turned = [
+        {term: terms[(k + turn) % len(terms)] for terms in sets for k, term in enumerate(terms)}
+        for turn in range(1, max(map(len, sets), default=0))
+    ]
+    return [*turned, {term: "" for terms in sets for term in terms}]
 
 
 def related_features(sample: DataFrame, features: int = FEATURES) -> list[str]:
@@ -85,14 +90,13 @@ def fit_weights(
 ) -> np.ndarray:
     """Logistic weights (intercept last) by Newton's method.
 
-    ``changes`` has, for each text with identity terms, the feature differences that swapping
-    them makes; ``fairness`` weighs the mean square of the score changes these cause.
+    ``changes`` is the mean outer product of the feature differences that swapping identity
+    terms makes; ``fairness`` weighs the mean square of the score changes these cause.
     """
     rows = np.hstack([present, np.ones((len(present), 1), np.float32)])
     penalty = ridge * np.eye(rows.shape[1])
     penalty[-1, -1] = 1e-9
-    if len(changes):
-        penalty[:-1, :-1] += fairness * (changes.T @ changes) / len(changes)
+    penalty[:-1, :-1] += fairness * changes
     weights = np.zeros(rows.shape[1])
     for _ in range(30):
         chance = 1 / (1 + np.exp(-np.clip(rows @ weights, -30, 30)))
@@ -120,32 +124,36 @@ def fit(
         .orderBy(F.xxhash64(id_col), id_col, "label").limit(sample_rows)
     )
     sample = docs.select(id_col, F.col(text_col).alias("text")).join(F.broadcast(chosen), id_col).select("text", "label")
-    swap = swap_terms(identity_terms)
-    names = sorted({*related_features(sample), *features_in(set(swap))})
+    ways = swaps(identity_terms)
+    names = sorted({*related_features(sample), *features_in(set(ways[-1]))})
     place = {name: k for k, name in enumerate(names)}
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def places(words: set[str]) -> list[int]:
+            return [place[f] for f in features_in(words) & place.keys()]
+
         for batch in batches:
             words = [words_in(t.as_py()) for t in batch.column("text")]
-            swapped = [{swap.get(w, w) for w in ws} if ws & swap.keys() else ws for ws in words]
-            own, other = ([[place[f] for f in features_in(ws) & place.keys()] for ws in side] for side in (words, swapped))
+            swapped = [[places({way.get(w, w) for w in ws}) for way in ways] if ws & ways[-1].keys() else [] for ws in words]
             kind = pa.list_(pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(own, kind), pa.array(other, kind), batch.column("label")], ["own", "swapped", "label"]
+                [pa.array(list(map(places, words)), kind), pa.array(swapped, pa.list_(kind)), batch.column("label")],
+                ["own", "swapped", "label"],
             )
 
-    rows = sample.mapInArrow(encode, "own array<int>, swapped array<int>, label long").collect()
+    rows = sample.mapInArrow(encode, "own array<int>, swapped array<array<int>>, label long").collect()
     if not rows:
         return {"": 0.0}
     present = np.zeros((len(rows), len(names)), np.float32)
-    changes = []
+    changes, swapped = np.zeros((len(names), len(names))), 0
     for k, row in enumerate(rows):
         present[k, row.own] = 1
-        if set(row.own) != set(row.swapped):
-            change = -present[k]
-            change[row.swapped] += 1
-            changes.append(change)
-    weights = fit_weights(present, np.array([row.label for row in rows]), np.array(changes), fairness=fairness)
+        for other in row.swapped:
+            gone, new = sorted({*row.own} - {*other}), sorted({*other} - {*row.own})
+            changes[np.ix_(gone + new, gone + new)] += np.outer(*[[-1] * len(gone) + [1] * len(new)] * 2)
+            swapped += 1
+    changes /= max(swapped, 1)
+    weights = fit_weights(present, np.array([row.label for row in rows]), changes, fairness=fairness)
     return dict(zip([*names, ""], weights.tolist()))
 
 
