@@ -25,8 +25,8 @@ from sentencepiece import sentencepiece_model_pb2 as formats
 MARKER = "▁".encode()
 #: How far a character without a piece lies below the least likely piece.
 FALLBACK_PENALTY = 10.0
-#: Bytes of text, and cells of the search table, handled at a time.
-BLOCK_BYTES, BLOCK_CELLS = 8_000_000, 300_000
+#: Bytes of text, pieces, and cells of the search table handled at a time.
+BLOCK_BYTES, BLOCK_PIECES, BLOCK_CELLS = 2_000_000, 500_000, 300_000
 #: No piece has a marker after another character or spans lines, so these parts are independent.
 PART = re.compile(rb" *[^ \n]+| +|\n")
 
@@ -180,9 +180,10 @@ class Vocabulary:
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The texts that lists of piece ids stand for; control pieces stand for nothing."""
-        joined = pc.binary_join(
-            pa.ListArray.from_arrays(ids.offsets, pa.array(self.text, pa.binary()).take(ids.values), mask=ids.is_null()), b""
-        )
+        sizes = pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False)
+        offsets = pa.array(np.r_[0, np.cumsum(sizes)], pa.int32())
+        letters = pa.array(self.text, pa.binary()).take(ids.flatten())
+        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, letters, mask=ids.is_null()), b"")
         texts = (None if t is None else t.removeprefix(self.prefix).decode("utf-8", "replace") for t in joined.to_pylist())
         return pa.array(texts, pa.string())
 
@@ -194,12 +195,12 @@ def ragged(starts: np.ndarray, counts: np.ndarray, chosen: np.ndarray) -> np.nda
     return np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts[chosen] - ends + size, size)
 
 
-def in_blocks(texts: pa.Array) -> Iterator[pa.Array]:
-    """Slices of a text column of about ``BLOCK_BYTES`` each."""
-    size = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
-    cuts = np.flatnonzero(np.diff(size // BLOCK_BYTES)) + 1
-    for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(texts)]):
-        yield texts.slice(start, end - start)
+def in_blocks(column: pa.Array, sizes: pa.Array, limit: int) -> Iterator[pa.Array]:
+    """Slices of a column whose ``sizes`` add up to about ``limit`` each."""
+    total = np.cumsum(pc.fill_null(sizes, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(total // limit)) + 1
+    for start, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(column)]):
+        yield column.slice(start, end - start)
 
 
 def encode(text: str, vocabulary: Vocabulary) -> Column:
@@ -207,8 +208,8 @@ def encode(text: str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("array<int>")
     def piece_ids(texts: pa.Array) -> pa.Array:
-        encoded = [vocabulary.encode([t or b"" for t in block.to_pylist()]) for block in in_blocks(texts)]
-        return pa.concat_arrays(encoded)
+        blocks = in_blocks(texts, pc.binary_length(texts), BLOCK_BYTES)
+        return pa.concat_arrays([vocabulary.encode([t or b"" for t in block.to_pylist()]) for block in blocks])
 
     return F.when(F.col(text).isNotNull(), piece_ids(F.col(text).cast("binary")))
 
@@ -218,7 +219,8 @@ def decode(ids: str, vocabulary: Vocabulary) -> Column:
 
     @F.arrow_udf("string")
     def texts(lists: pa.Array) -> pa.Array:
-        return vocabulary.decode(lists)
+        blocks = in_blocks(lists, pc.list_value_length(lists), BLOCK_PIECES)
+        return pa.concat_arrays([vocabulary.decode(block) for block in blocks])
 
     return texts(F.col(ids))
 
