@@ -14,6 +14,7 @@ the environment; ``spark.checkpoint.dir`` must name a shared folder.
 from __future__ import annotations
 
 import argparse
+import uuid
 
 from relform.operators.export import write_csv_tables
 from relform.operators.tableset import write_table_set
@@ -28,10 +29,13 @@ JOBS = {
 }
 
 
-def load_input(spark, path: str):
+def load_input(spark, path: str, quarantine_path: str):
+    """The delivered rows; unreadable CSV records go to ``quarantine_path``."""
     if path.lower().endswith(".parquet"):
         return spark.read.parquet(path)
     rows, quarantine = read_csv(spark, path)
+    quarantine.write.parquet(quarantine_path)
+    print(quarantine_path, spark.read.parquet(quarantine_path).count(), "unreadable records")
     return rows
 
 
@@ -45,7 +49,7 @@ def main(argv=None) -> None:
     args = parser.parse_args(argv)
     spark = build_session(f"relform-{args.job}")
     build_tables, build_script = JOBS[args.job]
-    data = load_input(spark, args.input)
+    data = load_input(spark, args.input, f"{args.out}_quarantine/{uuid.uuid4().hex}")
     tables = build_tables(data)
     print(write_table_set(tables, args.out))
     if args.sql:

@@ -10,7 +10,7 @@ from relform.functions.text import strip_ws
 # Shape of an invoice timestamp written M/d/yyyy H:mm: month and day with or
 # without a leading zero, four-digit year, hour with or without a leading zero,
 # two-digit minute, nothing before or after.
-INVOICE_TS_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})$"
+INVOICE_TS_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
 
 # English month names, January first; their position is the month number.
 MONTH_NAMES = [
@@ -19,7 +19,7 @@ MONTH_NAMES = [
 ]
 
 # Shape of a catalogue date: full month name, day without leading zero, comma, year.
-ADDED_DATE_PATTERN = r"^(" + "|".join(MONTH_NAMES) + r") ([1-9]|[12][0-9]|3[01]), (\d{4})$"
+ADDED_DATE_PATTERN = r"^(" + "|".join(MONTH_NAMES) + r") ([1-9]|[12][0-9]|3[01]), (\d{4})\z"
 
 
 def _col(c: str | Column) -> Column:

@@ -59,7 +59,7 @@ def plain_text(c: Column, dtype) -> Column:
     """Value as text, numbers in plain decimal form (no exponent, no trailing zeros)."""
     if isinstance(dtype, (DoubleType, FloatType)):
         as_dec = F.regexp_replace(
-            F.regexp_replace(c.cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ""
+            F.regexp_replace(c.try_cast("decimal(38,18)").cast("string"), "0+$", ""), r"\.$", ""
         )
         return F.when(F.isnan(c), F.lit("NaN")).otherwise(F.coalesce(as_dec, c.cast("string")))
     if isinstance(dtype, DecimalType):
@@ -81,7 +81,7 @@ def money(c: str | Column, scale: int = 2) -> Column:
     reads as 2.675), then rounded half away from zero to ``scale`` decimals.
     """
     c = F.col(c) if isinstance(c, str) else c
-    fifteen = F.format_string("%.14e", c.cast("double")).try_cast("decimal(38,12)")
+    fifteen = F.format_string("%.14e", c.cast("double")).try_cast("decimal(38,18)")
     return F.when(c.isNotNull() & ~F.isnan(c), F.round(fifteen, scale))
 
 

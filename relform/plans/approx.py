@@ -66,8 +66,11 @@ def approx_heavy_products(
     return counts.where(F.col("lines") >= F.lit(share) * total)
 
 
-def approx_catalog_cardinality(spark: SparkSession, tables_dir: str, rsd: float = 0.003) -> DataFrame:
-    """Estimated size of each media catalog, computed without building the catalogs."""
+def approx_catalog_cardinality(spark: SparkSession, tables_dir: str, precision: int = 16) -> DataFrame:
+    """Estimated size of each media catalog, computed without building the catalogs.
+
+    A sketch of ``2**precision`` registers per catalog estimates within about 0.4 percent.
+    """
     titles = read_table(spark, tables_dir, "titles")
     parts = [
         media.items_of(titles, name).select(F.lit(name).alias("catalog"), "name")
@@ -77,5 +80,5 @@ def approx_catalog_cardinality(spark: SparkSession, tables_dir: str, rsd: float
     for p in parts[1:]:
         items = items.unionByName(p)
     return items.groupBy("catalog").agg(
-        F.approx_count_distinct("name", rsd).cast("double").alias("names")
+        F.hll_sketch_estimate(F.hll_sketch_agg("name", precision)).cast("double").alias("names")
     )

@@ -245,7 +245,7 @@ def titles_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
         ("null_type", F.col("type").isNull()),
         ("bad_date_added", F.col("date_added").isNotNull() & parse_added_date("date_added").isNull()),
         ("bad_duration", F.col("duration").isNotNull()
-         & ~F.col("duration").rlike(r"^\d+ min$") & ~F.col("duration").rlike(r"^\d+ Seasons?$")),
+         & ~F.col("duration").rlike(r"^\d+ min\z") & ~F.col("duration").rlike(r"^\d+ Seasons?\z")),
         ("null_year", F.col("release_year").isNull()),
     ]
     return _rule_rows(t, ["line_no", "show_id"], rules)

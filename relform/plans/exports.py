@@ -18,9 +18,6 @@ from relform.plans import clinical, media, sales
 from relform.session import checkpoint_dir
 from relform.sources.tables import read_table
 
-# Rows of the measurement table that the clinical script carries.
-MEASUREMENT_EXPORT_ROWS = 1000
-
 CLINICAL_KEYS = {
     "pacientes": "patient_id", "unidades_uci": "icu_id", "diagnosticos": "diagnosis_code",
     "encuentros": "encounter_id", "mediciones": None,
@@ -39,7 +36,7 @@ def export_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
 
 
-def measurements_for_export(encounters: DataFrame, limit: int | None = MEASUREMENT_EXPORT_ROWS) -> DataFrame:
+def measurements_for_export(encounters: DataFrame, limit: int | None = None) -> DataFrame:
     """Measurement rows in export order (metric column position, then delivery order).
 
     With ``limit`` only the first rows are kept; Spark plans the sort and limit as
@@ -58,13 +55,13 @@ def measurements_for_export(encounters: DataFrame, limit: int | None = MEASUREME
     return ordered.select("encounter_id", "metric_name", "metric_value")
 
 
-def clinical_export_tables(encounters: DataFrame, limit: int | None = MEASUREMENT_EXPORT_ROWS):
+def clinical_export_tables(encounters: DataFrame, limit: int | None = None):
     tables = clinical.clinical_tables(encounters)
     tables["mediciones"] = measurements_for_export(encounters, limit)
     return tables
 
 
-def clinical_script_rows(encounters: DataFrame, limit: int | None = MEASUREMENT_EXPORT_ROWS) -> DataFrame:
+def clinical_script_rows(encounters: DataFrame, limit: int | None = None) -> DataFrame:
     """Every statement of the clinical script, DDL inferred from the table schemas."""
     tables = clinical_export_tables(encounters, limit)
     ddl = {
@@ -81,7 +78,7 @@ def clinical_sql_script(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_clinical_script(spark: SparkSession, encounters_path: str, out_path: str,
-                          limit: int | None = MEASUREMENT_EXPORT_ROWS) -> int:
+                          limit: int | None = None) -> int:
     """Write the whole clinical script (BEGIN, DDL and inserts per table, COMMIT)."""
     return write_script(clinical_script_rows(spark.read.parquet(encounters_path), limit), out_path)
 

@@ -84,9 +84,9 @@ def titles_added_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
 def movie_duration_by_rating(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Movie length statistics per rating, from durations written ``<digits> min``."""
     shows = media.shows(spark, tables_dir)
-    minutes = F.regexp_extract("duration", r"^(\d+) min$", 1).cast("long")
+    minutes = F.regexp_extract("duration", r"^(\d+) min\z", 1).cast("long")
     movies = shows.where(
-        (F.col("type") == "Movie") & F.col("duration").rlike(r"^\d+ min$")
+        (F.col("type") == "Movie") & F.col("duration").rlike(r"^\d+ min\z")
     ).select("rating", minutes.alias("minutes"))
     return movies.groupBy("rating").agg(
         F.count(F.lit(1)).alias("movies"),

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relform.sources.delimited import (
-    NA_TOKENS, assemble_records, group_records, lines_from_files, parse_records,
+    NA_TOKENS, NUMBER_PATTERN, assemble_records, group_records, lines_from_files, parse_records,
 )
 from relform.sources.tables import spread
 
@@ -52,10 +52,11 @@ def infer_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
     aggs = []
     for i, c in enumerate(columns):
         v = F.col(f"`{c}`")
+        number = F.when(v.rlike(NUMBER_PATTERN), F.trim(v))
         aggs += [
             F.count(v).alias(f"_{i}_n"),
-            F.count(v.try_cast("bigint")).alias(f"_{i}_l"),
-            F.count(v.try_cast("double")).alias(f"_{i}_d"),
+            F.count(number.try_cast("bigint")).alias(f"_{i}_l"),
+            F.count(number.try_cast("double")).alias(f"_{i}_d"),
             F.count(F.when(v.isin(*_BOOLEAN_TEXT), 1)).alias(f"_{i}_b"),
         ]
     counts = df.agg(*aggs).first().asDict()
@@ -92,7 +93,6 @@ def read_csv(spark: SparkSession, path: str, infer: bool = True) -> tuple[DataFr
     Every file must carry the header of the first file (others are quarantined).
     """
     files = spread(spark.read.format("binaryFile").schema(BINARY_FILE_SCHEMA).load(path))
-    files = files.select(F.regexp_extract("path", r"([^/]+)$", 1).alias("path"), "content")
     records = assemble_records(group_records(lines_from_files(files)))
     first = records.where(F.col("record") == 1).orderBy("file_name").select("text").first()
     if first is None:

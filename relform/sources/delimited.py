@@ -43,8 +43,8 @@ INVOICE_COLUMNS = [
     ("CustomerID", "bigint"), ("Country", "string"),
 ]
 
-# A record spanning more physical lines than this has an unterminated quote.
-MAX_RECORD_LINES = 1000
+# Decimal numbers with an optional exponent; casts alone would also take "5f" or "12d".
+NUMBER_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*\z"
 
 _CSV_OPTIONS = {
     "sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE",
@@ -103,7 +103,7 @@ def _quote_count(text: Column) -> Column:
 
 def group_records(text_lines: DataFrame) -> DataFrame:
     """Assign each physical line to its CSV record: adds ``record`` (1 = header) and
-    ``starts`` (whether the line begins the record). Blank lines outside quotes
+    ``starts`` (whether the line begins the record), and ``quotes`` of the line. Blank lines outside quotes
     belong to no record and are dropped."""
     with_q = text_lines.withColumn("_q", _quote_count(F.col("text")))
     parity = prefix_scan(with_q, ["file_line"], "_q", "_before", how="sum", segment_cols=["file_name"])
@@ -113,19 +113,20 @@ def group_records(text_lines: DataFrame) -> DataFrame:
     )
     numbered = prefix_scan(flagged, ["file_line"], "starts", "record", how="sum", inclusive=True,
                            segment_cols=["file_name"])
-    return numbered.drop("_q", "_before")
+    return numbered.withColumnRenamed("_q", "quotes").drop("_before")
 
 
-def assemble_records(grouped: DataFrame, max_lines: int = MAX_RECORD_LINES) -> DataFrame:
+def assemble_records(grouped: DataFrame) -> DataFrame:
     """One row per (file, record): its text (lines joined by line feeds) and line count.
 
-    A record's lines are gathered only when it has at most ``max_lines`` lines; a
-    longer one (an unterminated quote swallowing the rest of a file) keeps a null
-    text and goes to quarantine.
+    A record with an odd number of quotes has an unterminated one, which swallows the
+    rest of its file; it is not gathered, keeps a null text and goes to quarantine.
     """
-    sizes = grouped.groupBy("file_name", "record").agg(F.count(F.lit(1)).alias("line_count"))
-    small = sizes.where(F.col("line_count") <= max_lines)
-    texts = grouped.join(small.select("file_name", "record"), ["file_name", "record"], "left_semi") \
+    sizes = grouped.groupBy("file_name", "record").agg(
+        F.count(F.lit(1)).alias("line_count"), F.sum("quotes").alias("quotes")
+    )
+    closed = sizes.where(F.col("quotes") % 2 == 0)
+    texts = grouped.join(closed.select("file_name", "record"), ["file_name", "record"], "left_semi") \
         .groupBy("file_name", "record").agg(
             F.array_join(
                 F.transform(F.array_sort(F.collect_list(F.struct("file_line", "text"))), lambda s: s["text"]),
@@ -133,11 +134,11 @@ def assemble_records(grouped: DataFrame, max_lines: int = MAX_RECORD_LINES) -> D
             ).alias("text"),
             F.min("file_line").alias("first_line"),
         )
-    return sizes.join(texts, ["file_name", "record"], "left")
+    return sizes.drop("quotes").join(texts, ["file_name", "record"], "left")
 
 
 def _field_count(text: Column) -> Column:
-    unquoted = F.regexp_replace(text, '"([^"]|"")*"', "")
+    unquoted = F.regexp_replace(text, '"[^"]*"', "")  # a doubled quote joins two quoted parts
     return F.size(F.split(unquoted, ",", -1))
 
 
@@ -174,13 +175,15 @@ def parse_records(
         if dtype == "string":
             typed_cols.append(raw.alias(name))
             continue
-        as_double = raw.try_cast("double")
+        number = F.when(raw.rlike(NUMBER_PATTERN), F.trim(raw))
+        as_double = number.try_cast("double")
         if dtype == "double":
             typed_cols.append(as_double.alias(name))
             problems.append((f"non_numeric_{name}", raw.isNotNull() & as_double.isNull()))
         else:
-            integral = as_double.isNotNull() & (F.floor(as_double) == as_double)
-            typed_cols.append(F.when(integral, as_double.cast(dtype)).alias(name))
+            exact = number.try_cast("decimal(38,18)")
+            integral = exact.isNotNull() & (F.floor(exact) == exact)
+            typed_cols.append(F.when(integral, exact.try_cast(dtype)).alias(name))
             problems.append((f"non_integer_{name}", raw.isNotNull() & ~F.coalesce(integral, F.lit(False))))
     problems = [
         ("unterminated_quote", F.col("text").isNull()),

@@ -40,12 +40,12 @@ LATENESS_ALLOWANCE = "4 days"
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet table ``name`` of ``tables_dir`` (new files are picked up in order)."""
-    pattern = f"{name}.parquet"
-    schema: StructType = spark.read.parquet(os.path.join(tables_dir, pattern)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    path = os.path.join(tables_dir, f"{name}.parquet")
+    schema: StructType = spark.read.parquet(path).schema
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(tables_dir)
+    return reader.parquet(path)
 
 
 def _run(writer, checkpoint: str) -> None:
@@ -204,9 +204,10 @@ def stream_hourly_revenue(
     seen_dir, delta_dir, progress_dir = (os.path.join(out_dir, d) for d in ("seen", "deltas", "progress"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        # The newest event time is kept as text: a Python datetime would take on the machine's time zone.
         clean = sales.clean_lines(batch).withColumn("event_time", parse_invoice_ts("InvoiceDate")).where(
             F.col("event_time").isNotNull())
-        prev = _earlier(spark, progress_dir, batch_id, _PROGRESS_SCHEMA).agg(F.max("max_event")).first()[0]
+        prev = _earlier(spark, progress_dir, batch_id, _PROGRESS_SCHEMA).agg(F.max("max_event").cast("string")).first()[0]
         prev_max = F.lit(prev).cast("timestamp_ntz")
         flagged = late_flags(clean, prev_max)
         kept = flagged.where(~F.col("too_late")).select(*sales.LINE_COLUMNS, "event_time")
@@ -215,7 +216,6 @@ def stream_hourly_revenue(
         fresh = kept.join(seen, cond, "left_anti").dropDuplicates(sales.LINE_COLUMNS)
         month = F.trunc(F.to_date("event_time"), "month")
         (fresh.withColumn("event_month", month).withColumn("batch_id", F.lit(batch_id))
-         .repartition("event_month")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_month", "batch_id").parquet(seen_dir))
         written = spark.read.schema(_SEEN_SCHEMA + ", event_time timestamp_ntz, event_month date, batch_id long") \
@@ -288,14 +288,14 @@ def ingest_landing_folder(
     """Read CSV files as they land in ``in_dir`` (each whole, once) into typed records.
 
     ``name_of`` maps the file path column to the delivered file name (default:
-    the base name). Unreadable records go to ``<out_dir>/quarantine``.
+    the full path, as folders may hold files of the same name). Unreadable records go to ``<out_dir>/quarantine``.
     """
     reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
               .option("recursiveFileLookup", "true"))
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     files = reader.load(in_dir)
-    name = name_of(F.col("path")) if name_of else F.regexp_extract("path", r"([^/]+)$", 1)
+    name = name_of(F.col("path")) if name_of else F.col("path")
     files = files.select(name.alias("path"), "content")
     records_dir, quarantine_dir = os.path.join(out_dir, "records"), os.path.join(out_dir, "quarantine")
 
