@@ -40,7 +40,8 @@ LATENESS_ALLOWANCE = "4 days"
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet table ``name`` of ``tables_dir`` (new files are picked up in order)."""
-    path = os.path.join(tables_dir, f"{name}.parquet")
+    # A stream takes a single file only where the path is a pattern, as this one is.
+    path = os.path.join(tables_dir, f"{name}[.]parquet")
     schema: StructType = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files:
