@@ -102,20 +102,22 @@ def _failure(rule: Rule) -> tuple[Column, str]:
     raise ValueError(f"unknown rule kind {rule.kind}")
 
 
-def type_rejects(df: DataFrame, spec: TableSpec) -> DataFrame:
-    """(table_name, key_text, column_name, reason) per table row and failing column."""
+def row_faults(spec: TableSpec) -> Column:
+    """Array of (column_name, reason) for the rules of ``spec`` that a row breaks."""
     checks = []
     for rule in spec.rules:
         failed, reason = _failure(rule)
         checks.append(F.when(F.coalesce(failed, F.lit(False)),
                              F.struct(F.lit(rule.column).alias("column_name"),
                                       F.lit(reason).alias("reason"))))
-    if not checks:
-        return df.sparkSession.createDataFrame(
-            [], "table_name string, key_text string, column_name string, reason string")
-    failures = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    broken = F.filter(F.array(*checks), lambda x: x.isNotNull()) if checks else F.array()
+    return broken.cast("array<struct<column_name:string,reason:string>>")
+
+
+def type_rejects(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """(table_name, key_text, column_name, reason) per table row and failing column."""
     return (
-        df.select(key_text(df, spec.key).alias("key_text"), F.explode(failures).alias("_f"))
+        df.select(key_text(df, spec.key).alias("key_text"), F.explode(row_faults(spec)).alias("_f"))
         .select(F.lit(spec.name).alias("table_name"), "key_text", "_f.column_name", "_f.reason")
         .distinct()
     )

@@ -18,10 +18,13 @@ import os
 import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 COMMIT_LOG = "_commits"
+#: One row per table as soon as it is written, committed or not.
+TABLE_LOG = "_tables"
+_TABLE_ROW = "set_name string, position int, table_name string, rows long, header string, format string"
 
 
 def _new_set_name() -> str:
@@ -50,9 +53,9 @@ def write_table_set(
     for position, (name, df) in enumerate(tables.items(), start=1):
         rows = write_counted(df, os.path.join(set_dir, name), fmt, **options)
         written.append((set_name, position, name, rows, ",".join(df.columns), fmt))
-    commit = spark.createDataFrame(
-        written, "set_name string, position int, table_name string, rows long, header string, format string"
-    ).withColumn("committed_at", F.current_timestamp())
+        spark.createDataFrame(written[-1:], _TABLE_ROW).coalesce(1).write.mode("append").json(
+            os.path.join(out_dir, TABLE_LOG))
+    commit = spark.createDataFrame(written, _TABLE_ROW).withColumn("committed_at", F.current_timestamp())
     commit.coalesce(1).write.mode("append").json(os.path.join(out_dir, COMMIT_LOG))
     return set_dir
 
@@ -67,6 +70,27 @@ def committed_tables(spark: SparkSession, out_dir: str) -> DataFrame:
     return log.join(newest, "set_name")
 
 
+def table_set_history(spark: SparkSession, out_dir: str) -> DataFrame:
+    """(run, table_name, rows, status) of every table written under ``out_dir``.
+
+    Runs count from 1 in the order they began. A run is 'current' (the newest
+    committed one, which readers get), 'superseded' or 'interrupted' (never committed).
+    """
+    tables = spark.read.schema(_TABLE_ROW).json(os.path.join(out_dir, TABLE_LOG))
+    commits = spark.read.schema(_TABLE_ROW).json(os.path.join(out_dir, COMMIT_LOG)).select(
+        "set_name", F.lit(True).alias("_committed")).distinct()
+    # One row per run: small however large the tables are.
+    runs = tables.select("set_name").distinct().join(commits, "set_name", "left").select(
+        "set_name",
+        F.row_number().over(Window.orderBy("set_name")).alias("run"),
+        F.when(F.col("_committed").isNull(), "interrupted")
+        .when(F.col("set_name") == F.max(F.when(F.col("_committed"), F.col("set_name"))).over(
+            Window.partitionBy(F.lit(0))), "current")
+        .otherwise("superseded").alias("status"),
+    )
+    return tables.join(runs, "set_name").select("run", "table_name", "rows", "status")
+
+
 def read_committed_table(spark: SparkSession, out_dir: str, set_name: str, table: str,
                          fmt: str = "parquet", **options) -> DataFrame:
     """Read one table of a committed set."""

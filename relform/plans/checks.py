@@ -7,6 +7,8 @@ conformance, key checks, foreign-key checks and the SQL export.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +49,13 @@ MEDIA_SPECS = {
     "shows_genres": _bridge_spec("shows_genres", "genre_id", "genres"),
 }
 
+# What a load into the target checks besides: its INT column holds no larger years.
+MEDIA_LOAD_SPECS = {
+    **MEDIA_SPECS,
+    "shows": replace(MEDIA_SPECS["shows"],
+                     rules=(*MEDIA_SPECS["shows"].rules, Rule("release_year", "int32"))),
+}
+
 # Declared sales schema.
 SALES_SPECS = {
     "Customers": TableSpec("Customers", ("CustomerID",), (
@@ -118,9 +127,13 @@ def sales_type_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_order_details(order_details: DataFrame) -> DataFrame:
-    """Accepted order lines in target types: 32-bit quantity, two-decimal money."""
-    ok = accepted_rows(order_details, SALES_SPECS["Order_Details"])
-    return ok.select(
+    """Accepted order lines in target types."""
+    return stored_order_details(accepted_rows(order_details, SALES_SPECS["Order_Details"]))
+
+
+def stored_order_details(accepted: DataFrame) -> DataFrame:
+    """Order lines in target types: 32-bit quantity, two-decimal money."""
+    return accepted.select(
         "InvoiceNo", "StockCode", F.col("Quantity").cast("int").alias("Quantity"),
         money("UnitPrice", 2).cast("decimal(10,2)").alias("UnitPrice"),
     )

@@ -14,7 +14,7 @@ from pyspark.sql.types import NumericType, StringType, StructField, StructType,
 
 from relform.functions.text import sql_safe_name
 from relform.operators.dedup import first_per_key
-from relform.operators.reshape import METRIC_PATTERN, metric_columns, pivot_metrics, unpivot_metrics
+from relform.operators.reshape import METRIC_PATTERN, metric_columns, unpivot_metrics
 from relform.plans.clinical import ORDER_COL, clean_encounters
 from relform.sources.tables import read_table
 
@@ -25,11 +25,9 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "encounters")
 
 
-def first_rows(encounters: DataFrame) -> DataFrame:
-    """Each encounter's first delivered row, all columns."""
-    cols = [c for c in encounters.columns if c != "encounter_id"]
-    first = first_per_key(encounters, ["encounter_id"], cols, ORDER_COL)
-    return first.select(*encounters.columns)
+def first_rows(encounters: DataFrame, columns: list[str]) -> DataFrame:
+    """``encounter_id`` and ``columns`` of each encounter's first delivered row."""
+    return first_per_key(encounters, ["encounter_id"], columns, ORDER_COL)
 
 
 def _died():
@@ -38,7 +36,7 @@ def _died():
 
 def icu_mortality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encounters, deaths and death rate per ICU unit."""
-    f = first_rows(_raw(spark, tables_dir))
+    f = first_rows(_raw(spark, tables_dir), ["icu_id", "died_in_hospital"])
     agg = f.groupBy("icu_id").agg(
         F.count(F.lit(1)).alias("encounters"), F.sum(_died()).cast("long").alias("deaths")
     )
@@ -47,7 +45,7 @@ def icu_mortality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def body_system_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encounters, death rate and mean age per diagnosis body system (null is a group)."""
-    f = first_rows(_raw(spark, tables_dir))
+    f = first_rows(_raw(spark, tables_dir), ["apache_3j_bodysystem", "died_in_hospital", "age"])
     agg = f.groupBy(F.col("apache_3j_bodysystem").alias("body_system")).agg(
         F.count(F.lit(1)).alias("encounters"),
         F.sum(_died()).cast("long").alias("deaths"),
@@ -61,7 +59,7 @@ def body_system_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def patient_readmissions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Patients with two or more encounters: encounters, deaths, distinct units."""
-    f = first_rows(_raw(spark, tables_dir))
+    f = first_rows(_raw(spark, tables_dir), ["patient_id", "died_in_hospital", "icu_id"])
     agg = f.groupBy("patient_id").agg(
         F.count(F.lit(1)).alias("encounters"),
         F.sum(_died()).cast("long").alias("deaths"),
@@ -78,8 +76,9 @@ def range_pairs(columns: list[str]) -> list[str]:
 
 def metric_range_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encounters whose recorded minimum of a vital sign exceeds its recorded maximum."""
-    f = first_rows(_raw(spark, tables_dir))
-    pairs = range_pairs(metric_columns(f))
+    raw = _raw(spark, tables_dir)
+    pairs = range_pairs(metric_columns(raw))
+    f = first_rows(raw, [p + end for p in pairs for end in ("_min", "_max")])
     stacked = f.select(
         "encounter_id",
         F.explode(F.array(*[
@@ -91,13 +90,15 @@ def metric_range_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stacked.where(F.col("min_value") > F.col("max_value"))
 
 
-def _long_raw(f: DataFrame) -> DataFrame:
-    return unpivot_metrics(f, ["encounter_id"], metric_columns(f))
+def _long_raw(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = _raw(spark, tables_dir)
+    metrics = metric_columns(raw)
+    return unpivot_metrics(first_rows(raw, metrics), ["encounter_id"], metrics)
 
 
 def metric_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per metric: measured and missing counts and the distribution of real values."""
-    long = _long_raw(first_rows(_raw(spark, tables_dir)))
+    long = _long_raw(spark, tables_dir)
     v = F.col("metric_value")
     return long.groupBy("metric_name").agg(
         F.count(v).alias("measured"),
@@ -115,15 +116,12 @@ def approx_metric_quantiles(spark: SparkSession, tables_dir: str, accuracy: int
     ``percentile_approx`` keeps a mergeable sketch per metric, so the work is one
     partial aggregation per task; rank error is at most ``1/accuracy`` of the count.
     """
-    long = _long_raw(first_rows(_raw(spark, tables_dir))).where(F.col("metric_value").isNotNull())
-    full = _long_raw(first_rows(_raw(spark, tables_dir))).select("metric_name").distinct()
-    q = long.groupBy("metric_name").agg(
-        F.count(F.lit(1)).alias("measured"),
+    q = _long_raw(spark, tables_dir).groupBy("metric_name").agg(
+        F.count("metric_value").alias("measured"),
         F.percentile_approx("metric_value", [0.25, 0.5, 0.75], accuracy).alias("_q"),
     )
-    return full.join(q, "metric_name", "left").select(
-        "metric_name",
-        F.coalesce("measured", F.lit(0)).cast("long").alias("measured"),
+    return q.select(
+        "metric_name", "measured",
         F.col("_q")[0].alias("q25"), F.col("_q")[1].alias("q50"), F.col("_q")[2].alias("q75"),
     )
 
@@ -163,10 +161,9 @@ def encounter_measurements_wide(spark: SparkSession, tables_dir: str) -> DataFra
     clean = clean_encounters(_raw(spark, tables_dir))
     metrics = metric_columns(clean)
     long = unpivot_metrics(clean, ["encounter_id", ORDER_COL], metrics, fill=0.0)
-    first_pos = long.groupBy("encounter_id").agg(F.min(ORDER_COL).alias("_first"))
-    firsts = long.join(first_pos, (long.encounter_id == first_pos.encounter_id)
-                       & (long[ORDER_COL] == first_pos["_first"]), "left_semi")
-    return pivot_metrics(firsts, "encounter_id", metrics)
+    return long.groupBy("encounter_id").agg(*[
+        F.min_by("metric_value", F.when(F.col("metric_name") == m, F.col(ORDER_COL))).alias(m) for m in metrics
+    ])
 
 
 def column_roles(columns: list[str], pattern: str = METRIC_PATTERN) -> list[tuple[str, int, str, str]]:

@@ -89,9 +89,9 @@ def _declared_script_rows(tables: dict, ddl: dict) -> DataFrame:
 
 def media_script_rows(titles: DataFrame) -> DataFrame:
     """Media script: declared DDL and positional inserts of the rows a load accepts."""
-    from relform.plans.checks import MEDIA_SPECS, loadable_tables
+    from relform.plans.checks import MEDIA_LOAD_SPECS, loadable_tables
 
-    return _declared_script_rows(loadable_tables(media.media_tables(titles), MEDIA_SPECS),
+    return _declared_script_rows(loadable_tables(media.media_tables(titles), MEDIA_LOAD_SPECS),
                                  media.DECLARED_DDL)
 
 

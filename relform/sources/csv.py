@@ -23,11 +23,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from relform.sources.delimited import (
-    NA_TOKENS, NUMBER_PATTERN, assemble_records, group_records, lines_from_files, parse_records,
+    NA_TOKENS, assemble_records, group_records, lines_from_files, parse_records, read_delivered_lines,
 )
 from relform.sources.tables import spread
 
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _BOOLEAN_TEXT = ["True", "False", "TRUE", "FALSE", "true", "false"]
 
 
@@ -47,33 +49,48 @@ def header_names(header_text: str) -> list[str]:
     return names
 
 
-def infer_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
-    """Spark type per text column: bigint, double, boolean or string (one pass)."""
-    aggs = []
-    for i, c in enumerate(columns):
+def column_types(df: DataFrame, columns: list[str]) -> DataFrame:
+    """(column_name, inferred_type, missing, present) per text column, in one pass.
+
+    The type is bigint, double, boolean or string, whichever all present values fit
+    first; a column without values is double.
+    """
+    profiles = []
+    for c in columns:
         v = F.col(f"`{c}`")
-        number = F.when(v.rlike(NUMBER_PATTERN), F.trim(v))
-        aggs += [
-            F.count(v).alias(f"_{i}_n"),
-            F.count(number.try_cast("bigint")).alias(f"_{i}_l"),
-            F.count(number.try_cast("double")).alias(f"_{i}_d"),
-            F.count(F.when(v.isin(*_BOOLEAN_TEXT), 1)).alias(f"_{i}_b"),
-        ]
-    counts = df.agg(*aggs).first().asDict()
-    types = {}
-    for i, c in enumerate(columns):
-        n, as_long, as_double, as_bool = (counts[f"_{i}_{k}"] for k in "nldb")
-        if n == 0:
-            types[c] = "double"
-        elif as_long == n:
-            types[c] = "bigint"
-        elif as_double == n:
-            types[c] = "double"
-        elif as_bool == n:
-            types[c] = "boolean"
-        else:
-            types[c] = "string"
-    return types
+        present = F.count(v)
+        fits = {
+            "bigint": F.when(v.rlike(INTEGER_PATTERN), v).try_cast("bigint"),
+            "double": F.when(v.rlike(DECIMAL_PATTERN), v),
+            "boolean": F.when(v.isin(*_BOOLEAN_TEXT), v),
+        }
+        inferred = F.when(present == 0, F.lit("double"))
+        for dtype, fitting in fits.items():
+            inferred = inferred.when(F.count(fitting) == present, F.lit(dtype))
+        profiles.append(F.struct(
+            F.lit(c).alias("column_name"), inferred.otherwise("string").alias("inferred_type"),
+            (F.count(F.lit(1)) - present).alias("missing"), present.alias("present"),
+        ))
+    return df.agg(F.array(*profiles).alias("_columns")).select(F.inline("_columns"))
+
+
+def infer_types(df: DataFrame, columns: list[str]) -> dict[str, str]:
+    """Spark type per text column (one row per column reaches the driver)."""
+    return {r["column_name"]: r["inferred_type"] for r in column_types(df, columns).collect()}
+
+
+def delivered_text(lines: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Records of delivered files as text columns, and the columns' names.
+
+    ``lines`` holds the files' physical lines; their shared header is taken from the
+    first file. Without any file there are no columns.
+    """
+    first = lines.where(F.col("file_line") == 1).orderBy("file_name").select(
+        F.regexp_replace(F.decode("payload", "UTF-8"), "^\ufeff|\r$", "").alias("text")).first()
+    if first is None:
+        return lines.select("file_name"), []
+    names = header_names(first["text"])
+    return read_delivered_lines(lines, [(n, "string") for n in names], first["text"])[0], names
 
 
 def _typed(c: str, dtype: str):

@@ -192,16 +192,19 @@ def parse_records(
     ] + problems
     reason = F.coalesce(*[F.when(cond, F.lit(label)) for label, cond in problems])
     checked = parsed.select("file_name", "record_no", "text", *typed_cols, reason.alias("reason"))
-    rows = checked.where(F.col("reason").isNull()).select("file_name", "record_no", *names)
+    rows = checked.where(F.col("reason").isNull()).select(
+        "file_name", "record_no", *[F.col(f"`{c}`") for c in names])
     quarantine = checked.where(F.col("reason").isNotNull()).select(
         "file_name", "record_no", "reason", "text"
     )
     return rows, quarantine
 
 
-def read_delivered_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Typed invoice records and quarantine from binary physical lines."""
-    return parse_records(assemble_records(group_records(decode_lines(lines))))
+def read_delivered_lines(
+    lines: DataFrame, columns: Sequence[tuple[str, str]] = INVOICE_COLUMNS, header: str | None = None,
+) -> tuple[DataFrame, DataFrame]:
+    """Typed records (invoices by default) and quarantine from binary physical lines."""
+    return parse_records(assemble_records(group_records(decode_lines(lines))), columns, header)
 
 
 def read_delivered_files(files: DataFrame) -> tuple[DataFrame, DataFrame]:
