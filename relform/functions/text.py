@@ -60,6 +60,12 @@ def nfkc_casefold(s: pd.Series) -> pd.Series:
     return s.map(_fold)
 
 
+@pandas_udf(StringType())
+def casefold(s: pd.Series) -> pd.Series:
+    """Full Unicode case folding, which also maps letters such as the German sharp s."""
+    return s.str.casefold()
+
+
 def fold_name(c: str | Column) -> Column:
     """Folded form of a name: NFKC, full case folding, white space collapsed."""
     return collapse_ws(nfkc_casefold(_col(c)))
@@ -67,13 +73,12 @@ def fold_name(c: str | Column) -> Column:
 
 def words_of(c: str | Column) -> Column:
     """Array of distinct case-folded words: maximal runs of Unicode letters and digits."""
-    lowered = F.lower(_col(c))
     return F.array_distinct(
-        F.filter(F.split(lowered, r"[^\p{L}\p{N}]+", -1), lambda w: F.length(w) > 0)
+        F.filter(F.split(casefold(_col(c)), r"[^\p{L}\p{N}]+", -1), lambda w: F.length(w) > 0)
     )
 
 
 def sql_safe_name(name: str) -> str:
     """SQL-safe column name: runs of non-word characters become '_', lower case,
     outer underscores removed. Word characters are Unicode, so accents survive."""
-    return re.sub(r"[^\w]+", "_", name).lower().strip("_")
+    return re.sub(r"\W+", "_", name).lower().strip("_")

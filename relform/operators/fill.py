@@ -1,8 +1,8 @@
-"""Missing-value handling and column selection steps of the jobs."""
+"""Missing-value handling of the jobs, and dropping stray columns."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -17,12 +17,6 @@ def fill_text(df: DataFrame, cols: Sequence[str], value: str = MISSING_TEXT) ->
     return df.withColumns({c: F.coalesce(F.col(c).cast("string"), F.lit(value)) for c in present})
 
 
-def fill_defaults(df: DataFrame, defaults: Mapping[str, object]) -> DataFrame:
-    """Fill each listed column, when present, with its own default."""
-    present = {c: v for c, v in defaults.items() if c in df.columns}
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(v)) for c, v in present.items()})
-
-
 def fill_zero_int(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Fill nulls (and NaN) with 0 and truncate to a 64-bit integer (``-1.9`` gives ``-1``)."""
     present = [c for c in cols if c in df.columns]
@@ -60,16 +54,3 @@ def drop_named_like(df: DataFrame, fragment: str, case_sensitive: bool = False)
     else:
         junk = [c for c in df.columns if fragment.lower() in c.lower()]
     return df.drop(*junk)
-
-
-def select_existing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Select those of ``cols`` that exist, in the order given."""
-    return df.select(*[c for c in cols if c in df.columns])
-
-
-def drop_strict(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    """Drop columns, failing when one of them is absent."""
-    missing = [c for c in cols if c not in df.columns]
-    if missing:
-        raise ValueError(f"columns not found: {missing}")
-    return df.drop(*cols)

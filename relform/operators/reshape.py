@@ -18,15 +18,6 @@ def metric_columns(df: DataFrame, pattern: str = METRIC_PATTERN) -> list[str]:
     return [c for c in df.columns if rx.match(c)]
 
 
-def split_repeating_group(
-    df: DataFrame, pattern: str = METRIC_PATTERN
-) -> tuple[DataFrame, list[str], list[str]]:
-    """Split a table's columns into base columns and repeating-group columns."""
-    metrics = metric_columns(df, pattern)
-    base = [c for c in df.columns if c not in metrics]
-    return df.select(*base), base, metrics
-
-
 def unpivot_metrics(
     df: DataFrame,
     id_cols: Sequence[str],

@@ -100,8 +100,7 @@ def co_actor_pairs(spark: SparkSession, tables_dir: str, min_shows: int = 2) ->
     """Pairs of actors sharing at least ``min_shows`` distinct shows.
 
     Counted by :func:`relform.operators.pairs.pair_counts`: actors in fewer shows
-    are pruned first, and a show with a very large cast is never expanded into
-    all of its pairs while fewer such shows exist than ``min_shows``.
+    are pruned first, and a show with a very large cast is spread over many tasks.
     """
     titles = _titles(spark, tables_dir)
     links = media.catalog_and_bridge(titles, "actors")[1]

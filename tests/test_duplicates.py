@@ -6,7 +6,10 @@ import itertools
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from relform.functions.text import words_of
+from relform.operators.pairs import pairs_in_groups
 from relform.operators.similarity import jaccard_pairs
 from relform.plans import duplicates, media
 
@@ -83,3 +86,15 @@ def test_jaccard_with_many_copies(spark):
             want[(x, y)] = 1.0
         want[(min(x, "near"), max(x, "near"))] = round(5 / 6, 4)
     assert got == want
+
+
+def test_words_are_case_folded(spark):
+    df = spark.createDataFrame([("Große STRASSE, groSSe straße",), (None,)], "t string")
+    assert [r.w for r in df.select(words_of("t").alias("w")).collect()] == [["grosse", "strasse"], None]
+
+
+def test_one_large_group_is_spread(spark):
+    # Every item is in one group: 40 items in blocks of 4 meet under 55 keys, each pair once.
+    df = spark.range(40).select(F.lit("g").alias("g"), F.col("id").alias("i"))
+    pairs = pairs_in_groups(df, block_items=4)
+    assert sorted(map(tuple, pairs.collect())) == list(itertools.combinations(range(40), 2))

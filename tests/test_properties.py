@@ -93,13 +93,13 @@ membership = st.tuples(st.integers(0, 6), st.sampled_from(list("abcdefg")))
 
 @SETTINGS
 @given(st.lists(membership, min_size=1, max_size=40), st.integers(1, 3), st.integers(1, 4))
-def test_pair_counts_with_hot_groups(spark, rows, support, hot_size):
+def test_pair_counts_in_blocks(spark, rows, support, block_items):
     from itertools import combinations
 
     from relform.operators.pairs import pair_counts
 
     df = spark.createDataFrame(rows, "g long, i string")
-    got = {(r.a, r.b): r.groups for r in pair_counts(df, "g", "i", support, hot_size=hot_size).collect()}
+    got = {(r.a, r.b): r.groups for r in pair_counts(df, "g", "i", support, block_items=block_items).collect()}
     groups = {}
     for g, i in rows:
         groups.setdefault(g, set()).add(i)
