@@ -14,7 +14,7 @@ the caller can quarantine them and load the rest.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -49,10 +49,16 @@ class ForeignKey:
 
 @dataclass(frozen=True)
 class TableSpec:
+    """A table as the target declares it.
+
+    ``types`` names the SQL types of columns that neither a rule nor the Spark type tells.
+    """
+
     name: str
     key: tuple[str, ...]
     rules: tuple[Rule, ...] = ()
-    foreign_keys: tuple[ForeignKey, ...] = field(default=())
+    foreign_keys: tuple[ForeignKey, ...] = ()
+    types: Mapping[str, str] = field(default_factory=dict)
 
 
 def plain_text(c: Column, dtype) -> Column:

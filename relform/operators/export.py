@@ -21,6 +21,7 @@ from pyspark.sql.types import (
 )
 
 from relform.functions.text import sql_safe_name
+from relform.operators.conform import TableSpec
 from relform.operators.tableset import write_counted
 
 
@@ -120,6 +121,24 @@ def create_table_sql(
     return f"CREATE TABLE IF NOT EXISTS {table} (\n" + ",\n".join(parts) + "\n);"
 
 
+def declared_table_sql(df: DataFrame, spec: TableSpec) -> str:
+    """``CREATE TABLE IF NOT EXISTS`` for the columns of ``df`` under the rules and keys of ``spec``."""
+    ruled = {
+        "max_len": lambda arg: f"VARCHAR({arg})", "int32": lambda _: "INT",
+        "money": lambda arg: f"DECIMAL({arg[0]},{arg[1]})",
+    }
+    types = {r.column: ruled[r.kind](r.arg) for r in spec.rules if r.kind in ruled} | dict(spec.types)
+    required = {r.column for r in spec.rules if r.kind == "not_null"} - set(spec.key)
+    parents = {fk.column: f" REFERENCES {fk.parent}({fk.parent_column})" for fk in spec.foreign_keys}
+    by_spark_type = {"bigint": "INT", "int": "INT", "date": "DATE"}
+    columns = [
+        f"{name} {types.get(name) or by_spark_type.get(dtype, 'TEXT')}"
+        + " NOT NULL" * (name in required) + parents.get(name, "")
+        for name, dtype in df.dtypes
+    ]
+    return f"CREATE TABLE IF NOT EXISTS {spec.name} ({', '.join(columns)}, PRIMARY KEY ({', '.join(spec.key)}));"
+
+
 def script_rows(
     tables: Mapping[str, DataFrame],
     ddl: Mapping[str, str] | None = None,

@@ -63,7 +63,8 @@ SALES_SPECS = {
     "Products": TableSpec("Products", ("StockCode",), (
         Rule("StockCode", "not_null"), Rule("StockCode", "max_len", 50))),
     "Invoices": TableSpec("Invoices", ("InvoiceNo",), (
-        Rule("InvoiceNo", "not_null"), Rule("InvoiceNo", "max_len", 50), Rule("CustomerID", "int32"))),
+        Rule("InvoiceNo", "not_null"), Rule("InvoiceNo", "max_len", 50), Rule("CustomerID", "int32")),
+        types={"Time": "TIME"}),
     "Order_Details": TableSpec("Order_Details", ("InvoiceNo", "StockCode"), (
         Rule("InvoiceNo", "max_len", 50), Rule("StockCode", "max_len", 50),
         Rule("Quantity", "int32"), Rule("UnitPrice", "money", (10, 2)))),

@@ -12,9 +12,13 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from relform.operators.export import create_table_sql, script_rows, write_csv_tables, write_script
+from relform.operators.conform import TableSpec
+from relform.operators.export import (
+    create_table_sql, declared_table_sql, script_rows, write_csv_tables, write_script,
+)
 from relform.operators.reshape import metric_columns, unpivot_metrics
 from relform.plans import clinical, media, sales
+from relform.plans.checks import MEDIA_LOAD_SPECS, SALES_SPECS, conform_order_details, loadable_tables
 from relform.session import checkpoint_dir
 from relform.sources.tables import read_table
 
@@ -83,27 +87,23 @@ def write_clinical_script(spark: SparkSession, encounters_path: str, out_path: s
     return write_script(clinical_script_rows(spark.read.parquet(encounters_path), limit), out_path)
 
 
-def _declared_script_rows(tables: dict, ddl: dict) -> DataFrame:
-    return script_rows({name: tables[name] for name in ddl}, ddl, named=False)
+def _declared_script_rows(tables: dict[str, DataFrame], specs: dict[str, TableSpec]) -> DataFrame:
+    ddl = {name: declared_table_sql(tables[name], spec) for name, spec in specs.items()}
+    return script_rows({name: tables[name] for name in specs}, ddl, named=False)
 
 
 def media_script_rows(titles: DataFrame) -> DataFrame:
     """Media script: declared DDL and positional inserts of the rows a load accepts."""
-    from relform.plans.checks import MEDIA_LOAD_SPECS, loadable_tables
-
-    return _declared_script_rows(loadable_tables(media.media_tables(titles), MEDIA_LOAD_SPECS),
-                                 media.DECLARED_DDL)
+    return _declared_script_rows(loadable_tables(media.media_tables(titles), MEDIA_LOAD_SPECS), MEDIA_LOAD_SPECS)
 
 
 def sales_script_rows(lines: DataFrame) -> DataFrame:
     """Sales script: declared DDL and positional inserts of the rows a load accepts,
     with money rounded to two decimals and quantities as 32-bit integers."""
-    from relform.plans.checks import SALES_SPECS, conform_order_details, loadable_tables
-
     tables = sales.sales_tables(lines)
     kept = loadable_tables({k: v for k, v in tables.items() if k != "Order_Details"}, SALES_SPECS)
     kept["Order_Details"] = conform_order_details(tables["Order_Details"])
-    return _declared_script_rows(kept, sales.DECLARED_DDL)
+    return _declared_script_rows(kept, SALES_SPECS)
 
 
 def media_sql_script(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -137,7 +137,7 @@ def load_with_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     orphaned and loaded."""
     media_rows = check_tables(media.media_tables(read_table(spark, tables_dir, "titles")), MEDIA_LOAD_SPECS)
     sales_rows = check_tables(
-        sales.sales_tables(materialize(read_table(spark, tables_dir, "invoice_lines"))), SALES_SPECS)
+        sales.sales_tables(read_table(spark, tables_dir, "invoice_lines")), SALES_SPECS)
     write_load(media_rows, MEDIA_LOAD_SPECS, export_dir(spark, "media"))
     write_load(sales_rows, SALES_SPECS, export_dir(spark, "sales"), stored={"Order_Details": stored_order_details})
     return load_counts(media_rows).select(F.lit("media").alias("job"), "*").unionByName(

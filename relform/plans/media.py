@@ -159,42 +159,6 @@ def run_media_job(spark: SparkSession, titles_path: str, out_dir: str) -> str:
     return write_table_set(media_tables(titles), out_dir)
 
 
-# Declared PostgreSQL schema of the media tables, in the order a load creates them.
-DECLARED_DDL = {
-    "actors": "CREATE TABLE IF NOT EXISTS actors (actor_id SERIAL PRIMARY KEY, name VARCHAR(500));",
-    "shows": (
-        "CREATE TABLE IF NOT EXISTS shows (show_id VARCHAR(20) PRIMARY KEY, type VARCHAR(50), "
-        "title VARCHAR(500), date_added VARCHAR(100), release_year INT, rating VARCHAR(50), "
-        "duration VARCHAR(100), description TEXT);"
-    ),
-    "shows_actors": (
-        "CREATE TABLE IF NOT EXISTS shows_actors (show_id VARCHAR(20), actor_id INT, "
-        "PRIMARY KEY(show_id, actor_id));"
-    ),
-    "directors": (
-        "CREATE TABLE IF NOT EXISTS directors (director_id SERIAL PRIMARY KEY, "
-        "name VARCHAR(255) NOT NULL);"
-    ),
-    "countries": (
-        "CREATE TABLE IF NOT EXISTS countries (country_id SERIAL PRIMARY KEY, "
-        "name VARCHAR(100) NOT NULL);"
-    ),
-    "genres": "CREATE TABLE IF NOT EXISTS genres (genre_id SERIAL PRIMARY KEY, name VARCHAR(100) NOT NULL);",
-    "shows_directors": (
-        "CREATE TABLE IF NOT EXISTS shows_directors (show_id VARCHAR(20) REFERENCES shows(show_id), "
-        "director_id INT REFERENCES directors(director_id), PRIMARY KEY (show_id, director_id));"
-    ),
-    "shows_countries": (
-        "CREATE TABLE IF NOT EXISTS shows_countries (show_id VARCHAR(20) REFERENCES shows(show_id), "
-        "country_id INT REFERENCES countries(country_id), PRIMARY KEY (show_id, country_id));"
-    ),
-    "shows_genres": (
-        "CREATE TABLE IF NOT EXISTS shows_genres (show_id VARCHAR(20) REFERENCES shows(show_id), "
-        "genre_id INT REFERENCES genres(genre_id), PRIMARY KEY (show_id, genre_id));"
-    ),
-}
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what each table holds, used by the tests.
 # ---------------------------------------------------------------------------

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from relform.functions.dates import date_of, parse_invoice_ts, time_of
 from relform.operators.dedup import consolidate_lines, distinct_rows, first_per_key, nan_to_null
+from relform.session import materialize
 from relform.sources.tables import read_table
 
 ORDER_COL = "line_no"
@@ -75,8 +76,8 @@ def order_details_table(clean: DataFrame) -> DataFrame:
 
 
 def sales_tables(lines: DataFrame) -> dict[str, DataFrame]:
-    """The four sales tables from raw invoice lines."""
-    clean = clean_lines(lines)
+    """The four sales tables from raw invoice lines, which are read and cleaned once."""
+    clean = materialize(clean_lines(lines).drop("InvoiceDate"))
     return {
         "Customers": customers_table(clean),
         "Products": products_table(clean),
@@ -128,21 +129,6 @@ def run_sales_job(spark: SparkSession, lines_path: str, out_dir: str) -> str:
     return write_table_set(sales_tables(spark.read.parquet(lines_path)), out_dir)
 
 
-# Declared PostgreSQL schema of the sales tables.
-DECLARED_DDL = {
-    "Customers": "CREATE TABLE IF NOT EXISTS Customers (CustomerID INT PRIMARY KEY, Country VARCHAR(100));",
-    "Products": "CREATE TABLE IF NOT EXISTS Products (StockCode VARCHAR(50) PRIMARY KEY, Description TEXT);",
-    "Invoices": (
-        "CREATE TABLE IF NOT EXISTS Invoices (InvoiceNo VARCHAR(50) PRIMARY KEY, CustomerID INT, "
-        "Date DATE, Time TIME);"
-    ),
-    "Order_Details": (
-        "CREATE TABLE IF NOT EXISTS Order_Details (InvoiceNo VARCHAR(50), StockCode VARCHAR(50), "
-        "Quantity INT, UnitPrice DECIMAL(10,2), PRIMARY KEY(InvoiceNo, StockCode));"
-    ),
-}
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB) stating what each table holds, used by the tests.
 # ---------------------------------------------------------------------------
