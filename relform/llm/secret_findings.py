@@ -19,7 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/=_-])(?=[A-Za-z+/=_-]*\d)[A-Za-z0-9+/_-]{16,}={0,2}(?![A-Za-z0-9+/=_-])")
+#: Whole runs with a digit. An equals sign before a run assigns it; one or two after it are
+#: padding and belong to it, unless something is assigned there.
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*\d)[A-Za-z0-9+/_-]{16,}+(?:={1,2}(?![A-Za-z0-9+/=_-]))?")
 #: Words whose presence in a candidate speaks for a name rather than a secret.
 DICTIONARY = (
     "access account admin alpha assets backup beta build cache cert client cloud code common config content count "

@@ -35,3 +35,19 @@ def test_odd_rows(spark):
     assert sorted((r.start, r.candidate) for r in found) == [(0, key), (21, key), (200_000, key)]
     assert secrets.find_candidates(docs.limit(0)).count() == 0
     assert secrets.character_transitions(docs.limit(0)).shape == (29, 29)
+
+
+def test_assigned_values_are_candidates():
+    """Keys made up for the test, as settings, environment files and addresses hold them."""
+    key, padded = "04dbeb9233a8ec51aa70", "wJalr9/K7MDENG+bPxRfiCY0=="
+    for text, expected in (
+        (f"token={key}", [key]),
+        (f"AWS_SECRET_ACCESS_KEY={padded}\nNEXT=1", [padded]),
+        (f"https://example.com/a?token={key}&page=2", [key]),
+        (f'token = "{key}"', [key]),
+        (f"{key}={padded}", [key, padded]),
+        (f"{padded}=", [padded[:-2]]),
+        (f"key=={key}", [key]),
+        ("a_long_setting_name=2", []),
+    ):
+        assert [m[0] for m in secrets.CANDIDATE.finditer(text)] == expected, text
