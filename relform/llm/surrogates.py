@@ -1,7 +1,8 @@
 """Personal data replaced by surrogates that keep a text usable.
 
 E-mail addresses, phone and card numbers, IP addresses and person names are found in whole
-texts and replaced by others of the same type and format; names keep gender and script. A
+texts and replaced by others of the same type and format; names keep gender and script.
+Names start with a first name of a list, which callers can replace by a longer one. A
 surrogate depends only on a secret key and on whom or what it stands for, however that is
 written, so everything said about one person stays about one person across all documents.
 
@@ -11,25 +12,68 @@ entity elsewhere: Spark compares all proposals, and those that collide are drawn
 
 from __future__ import annotations
 
+import bisect
 import hmac
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from relform.session import materialize
 
-#: First names by script and gender; surnames are built from the script's syllables.
+#: First names of surrogates by script and gender; surnames are built from the script's syllables.
 FIRST_NAMES = {
     ("latin", "female"): "Anna Maria Julia Emma Laura Sarah Clara Sofia Elena Alice Marie Carmen",
     ("latin", "male"): "Peter Thomas Daniel Martin David Paul Lucas Simon Carlos Jean Robert Michael",
     ("cyrillic", "female"): "Анна Мария Елена Ольга Ирина Наталья Светлана Татьяна",
     ("cyrillic", "male"): "Иван Павел Сергей Андрей Дмитрий Николай Михаил Алексей",
 }
-NAME_KIND = {name: kind for kind, names in FIRST_NAMES.items() for name in names.split()}
+#: Common first names, by which people are found unless the caller has a fuller list.
+COMMON_NAMES = {
+    ("latin", "female"): (
+        "Abigail Ada Adele Agnes Alexandra Alicia Alina Amanda Amélie Amy Ana Andrea Angela Angelika Anita Ann Anne "
+        "Annette Antonia Ashley Astrid Audrey Ava Barbara Beatrice Beatriz Birgit Brenda Brigitte Camille Carla Carol "
+        "Carolina Caroline Catherine Cecilia Céline Charlotte Chloe Chloé Christa Christina Christine Claire Claudia "
+        "Cristina Cynthia Deborah Denise Diana Dolores Donna Doris Dorothy Edith Eleanor Elisa Elisabeth Elizabeth Ella "
+        "Elsa Emily Erika Esther Eva Evelyn Fatima Fiona Florence Françoise Frieda Gabriela Gabriele Gisela Gloria Grace "
+        "Greta Hannah Heather Heidi Helen Helena Helga Inés Inge Ingrid Irene Isabel Isabella Isabelle Jacqueline Jane "
+        "Janet Jennifer Jessica Joan Joanna Johanna Josefina Joyce Juana Judith Julie Juliette Karen Karin Katharina "
+        "Katherine Kathleen Kelly Kimberly Laure Lea Léa Lena Lina Linda Lisa Louise Lucía Lucie Lucy Luisa Manon "
+        "Margaret Margarita María Marina Marta Martha Martina Mary Mathilde Megan Melissa Mia Michelle Mila Monica "
+        "Monika Nancy Natalia Nathalie Nicole Nina Nora Olivia Pamela Patricia Paula Petra Pilar Rachel Rebecca Regina "
+        "Renate Rosa Rosario Ruth Sabine Samantha Sandra Sara Sharon Silvia Simone Sophia Sophie Stephanie Susan Susanne "
+        "Sylvie Teresa Theresa Ursula Valentina Valérie Vanessa Vera Veronica Victoria Virginia Yvonne Zoe"
+    ),
+    ("latin", "male"): (
+        "Aaron Adam Adrian Alan Alain Albert Alberto Alejandro Alex Alexander Alexandre Alfred Alfredo Ali Álvaro Andreas "
+        "Andrés Andrew Anthony Antoine Anton Antonio Arthur Arturo Benjamin Bernard Bernd Brandon Brian Bruno Carl Charles "
+        "Christian Christopher Claude Dennis Didier Diego Dieter Dominik Donald Douglas Edgar Eduardo Edward Emil Émile "
+        "Enrique Eric Erik Ernst Ethan Étienne Eugene Felipe Felix Fernando Florian Francis Francisco François Frank Franz "
+        "Frédéric Friedrich Fritz Gabriel Gary George Georges Gerald Gerhard Gilles Gonzalo Gregory Guillaume Günter Gustav "
+        "Hans Harold Harry Heinrich Heinz Helmut Henri Henry Herbert Hermann Horst Hugo Ian Ignacio Isaac Ivan Jack Jacob "
+        "Jacques Jaime Jakob James Jan Jason Javier Jeffrey Jeremy Jérôme Jesús Joachim Johann Johannes John Jonas Jonathan "
+        "Jorge José Joseph Joshua Juan Julian Julien Jürgen Justin Karl Keith Kenneth Kevin Klaus Konrad Kurt Larry Laurent "
+        "Lawrence Leo Leon Leonardo Liam Logan Louis Luc Luca Ludwig Luis Lukas Luke Manfred Manuel Marc Marcel Marco Mario "
+        "Mark Markus Mason Mateo Mathieu Matthew Matthias Maurice Max Maximilian Miguel Mohamed Mohammed Moritz Nathan "
+        "Nicholas Nicolas Niklas Noah Oliver Olivier Oscar Oskar Otto Pablo Pascal Patrick Pedro Philip Philipp Philippe "
+        "Pierre Rafael Rainer Ralf Ralph Ramón Raúl Raymond René Ricardo Richard Roberto Roger Roland Ronald Rudolf Russell "
+        "Ryan Samuel Santiago Scott Sean Sebastian Sergio Stefan Stephen Steven Theo Théo Theodor Thierry Timothy Tobias Tom "
+        "Tyler Uwe Vicente Victor Vincent Walter Werner Wilhelm William Wolfgang Xavier Yves Zachary"
+    ),
+    ("cyrillic", "female"): (
+        "Александра Алина Алла Анастасия Ангелина Валентина Валерия Варвара Вера Виктория Галина Дарья Диана Евгения "
+        "Екатерина Елизавета Зинаида Зоя Инна Кристина Ксения Лариса Лидия Людмила Маргарита Марина Надежда Нина Оксана "
+        "Полина Раиса София Софья Тамара Юлия Яна"
+    ),
+    ("cyrillic", "male"): (
+        "Александр Анатолий Антон Аркадий Артём Борис Вадим Валентин Валерий Василий Виктор Виталий Владимир Вячеслав "
+        "Геннадий Георгий Григорий Даниил Денис Евгений Егор Игорь Илья Кирилл Константин Лев Леонид Максим Матвей Никита "
+        "Олег Пётр Роман Руслан Семён Станислав Степан Тимофей Фёдор Юрий Яков Ярослав"
+    ),
+}
 SYLLABLES = {
     "latin": "ba be do fa ga hol ka la lin ma mo na ner pa ro sa sen ta ver wal".split(),
     "cyrillic": "ба ве го да ев за ки ла ма но ов па ро са та фе хо ша юр ян".split(),
@@ -39,6 +83,15 @@ DIGIT_KINDS = re.compile(
     r"|(?P<card>(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w))"
     r"|(?P<phone>(?<!\w)\+?\(?\d(?:[ ().-]{0,2}\d){8,14}(?!\w))"
 )
+UPPER = "".join(c for c in map(chr, range(0x2000)) if c.isupper())
+#: A capitalised word with its hyphenated and apostrophe parts, but without a possessive s.
+NAME_WORD = re.compile(rf"(?<![^\W_])[{UPPER}][^\W\d_]*(?:['’-][{UPPER}][^\W\d_]*)*(?![^\W_])")
+GAP = r"(?:[ \t\xa0]+|[ \t]*\r?\n[ \t]*)"
+PARTICLES = "van|von|der|den|de|la|las|los|le|du|des|del|della|di|da|do|dos|zu|zur|vom|ter|ten|bin|ibn|al|el|af|av"
+#: What may follow a first name: initials, particles and names; and a further surname after one.
+NEXT_NAME = re.compile(rf"(?:{GAP}(?:{PARTICLES}))*{GAP}(?:[dl]['’])?(?:(?P<initial>[{UPPER}]\.?)(?!\w|['’-])|(?P<word>{NAME_WORD.pattern}))")
+FURTHER_NAME = re.compile(rf"[ \t\xa0]+(?:y[ \t\xa0]+)?(?P<word>{NAME_WORD.pattern})")
+PATRONYMIC = re.compile(r".+(?:вич|вна|ична)", re.I)
 EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
 DIGIT = re.compile(r"\d")
 MENTION = T.StructType(
@@ -48,7 +101,76 @@ MENTION = T.StructType(
 MAX_ROUNDS = 50
 
 
-def mentions_in(text: str | None) -> Iterator[tuple[int, int, str, str, str]]:
+def name_kinds(first_names: Mapping[tuple[str, str], str | Iterable[str]] = COMMON_NAMES) -> dict[str, str]:
+    """``person <script> <gender>`` for each first name; those of surrogates are always known.
+
+    Names are given by (script, gender), as a list or separated by blanks.
+    """
+    kinds = {}
+    for names in (first_names, FIRST_NAMES):
+        for (script, gender), group in names.items():
+            if (script, gender) not in FIRST_NAMES:
+                raise ValueError(f"no surrogates for {gender} names in {script} script")
+            kinds |= dict.fromkeys((n.title() for n in (group.split() if isinstance(group, str) else group)), f"person {script} {gender}")
+    return kinds
+
+
+NAME_KINDS = name_kinds()
+
+
+def plain(name: str) -> str:
+    """A name as it is compared: in title case, with straight apostrophes."""
+    return name.replace("’", "'").title()
+
+
+def people_in(text: str, kinds: Mapping[str, str]) -> Iterator[tuple[int, int, str, str, str]]:
+    """Mentions of people: whole names, and surnames of those whose whole name is in the text.
+
+    Middle names don't tell people apart. A surname alone stands for the person of that name
+    mentioned last before it, or else first after it.
+    """
+    words = [(m.start(), m.end(), plain(m[0])) for m in NAME_WORD.finditer(text)]
+    by_surname: dict[str, list[tuple[int, str, str]]] = {}
+    end, ordinary = 0, None
+    for start, stop, first in words:
+        kind = kinds.get(first) or kinds.get(first.split("-")[0])
+        if start < end or not kind:
+            continue
+        names, at = [], stop
+        while m := NEXT_NAME.match(text, at):
+            at = m.end()
+            if m["word"]:
+                names.append((plain(m["word"]), at))
+                if names[-1][0] not in kinds and not PATRONYMIC.fullmatch(m["word"]):
+                    break
+        if not names:
+            continue
+        surname, end = names[-1]
+        surnames = [surname]
+        # A second surname, or the surname after an unusual middle name, but no ordinary word.
+        further = None if text[start:end].isupper() else FURTHER_NAME.match(text, end)
+        if further and ordinary is None:
+            ordinary = {w for w in re.findall(r"[^\W\d_]+", text) if w.islower()}
+        if further and further["word"].lower() not in ordinary:
+            surnames.append(plain(further["word"]))
+            end = further.end()
+        value = f"{first} {surname}"
+        yield start, end, kind, value, text[start:end]
+        for name in surnames:
+            by_surname.setdefault(name, []).append((start, kind, value))
+    if not by_surname:
+        return
+    for start, stop, word in words:
+        parts = [(start, stop, word)]
+        if "-" in word and word not in by_surname:
+            parts = [(start + m.start(), start + m.end(), m[0]) for m in re.finditer(r"[^-]+", word)]
+        for first, last, name in parts:
+            if people := by_surname.get(name):
+                _, kind, value = people[max(bisect.bisect(people, first, key=lambda p: p[0]) - 1, 0)]
+                yield first, last, kind, value, text[first:last]
+
+
+def mentions_in(text: str | None, kinds: Mapping[str, str] = NAME_KINDS) -> Iterator[tuple[int, int, str, str, str]]:
     """(start, end, kind, entity, as written) of the personal data in a text, from left to right.
 
     The entity is the same for all ways to write it: numbers are reduced to digits.
@@ -57,14 +179,12 @@ def mentions_in(text: str | None) -> Iterator[tuple[int, int, str, str, str]]:
     found = []
     if "@" in text:
         found += [(*m.span(), "email", m[0].lower(), m[0]) for m in EMAIL.finditer(text)]
+    # A name ends where an address begins.
+    found += people_in(EMAIL.sub(lambda m: "_" * len(m[0]), text) if found else text, kinds)
     if DIGIT.search(text):
         for m in DIGIT_KINDS.finditer(text):
             value = m[0] if m.lastgroup == "ip" else re.sub(r"\D", "", m[0])
             found.append((*m.span(), m.lastgroup, value, m[0]))
-    for name in NAME_KIND.keys() & set(text.split()):
-        for m in re.finditer(rf"\b{name} ([^\W\d_]+)\b", text):
-            if m[1][0].isupper() and not m[1].isupper():
-                found.append((*m.span(), "person", m[0], m[0]))
     end = 0
     for mention in sorted(found, key=lambda m: (m[0], -m[1])):
         if mention[0] >= end:
@@ -102,8 +222,8 @@ def surrogate_of(kind: str, value: str, attempt: int, key: bytes) -> str:
         return f"{like(local, draw)}@{like(name, drawn(key, 'domain', domain))}.{top}"
     if kind == "ip":
         return ".".join(str(1 + next(draw) % 254) for _ in range(4))
-    if kind == "person":
-        script, gender = NAME_KIND[value.split()[0]]
+    if kind.startswith("person"):
+        _, script, gender = kind.split()
         names, syllables = FIRST_NAMES[script, gender].split(), SYLLABLES[script]
         surname = "".join(syllables[next(draw) % len(syllables)] for _ in range(3 + attempt // 3))
         return f"{names[next(draw) % len(names)]} {surname.capitalize()}"
@@ -115,18 +235,25 @@ def surrogate_of(kind: str, value: str, attempt: int, key: bytes) -> str:
 
 
 def as_written(surrogate: str, kind: str, found: str) -> str:
-    """The surrogate in the format of a mention: its separators, or its capitals."""
+    """The surrogate in the format of a mention: its separators, its capitals, or its surname only."""
     if kind in ("card", "phone"):
         digits = iter(surrogate)
         return "".join(next(digits) if c.isdigit() else c for c in found)
+    if kind.startswith("person") and len(found.split()) == 1:
+        surrogate = surrogate.split()[-1]
     return surrogate.upper() if found.isupper() else surrogate
 
 
-@F.arrow_udf(T.ArrayType(MENTION))
-def find_mentions(texts: pa.Array) -> pa.Array:
-    kinds = (pa.int32(), pa.int32(), pa.string(), pa.string(), pa.string())
-    rows = [[dict(zip(MENTION.names, m)) for m in mentions_in(t.as_py())] for t in texts]
-    return pa.array(rows, pa.list_(pa.struct(list(zip(MENTION.names, kinds)))))
+def find_mentions(text_col: str, kinds: Mapping[str, str]) -> Column:
+    """The mentions of each text, with people found by the first names in ``kinds``."""
+
+    @F.arrow_udf(T.ArrayType(MENTION))
+    def find(texts: pa.Array) -> pa.Array:
+        types = (pa.int32(), pa.int32(), pa.string(), pa.string(), pa.string())
+        rows = [[dict(zip(MENTION.names, m)) for m in mentions_in(t.as_py(), kinds)] for t in texts]
+        return pa.array(rows, pa.list_(pa.struct(list(zip(MENTION.names, types)))))
+
+    return find(text_col)
 
 
 @F.arrow_udf(T.StringType())
@@ -174,13 +301,18 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     raise RuntimeError("more entities of one format than it has surrogates")
 
 
-def replace_personal_data(docs: DataFrame, key: bytes, text_col: str = "text") -> DataFrame:
+def replace_personal_data(
+    docs: DataFrame, key: bytes, text_col: str = "text",
+    first_names: Mapping[tuple[str, str], str | Iterable[str]] = COMMON_NAMES,
+) -> DataFrame:
     """``docs`` with surrogates in ``text_col``; all other columns stay as they are.
 
+    People are found by ``first_names``, given by (script, gender) as in ``COMMON_NAMES``.
+
     Documents without personal data, with empty or with null text come back unchanged and
     are not shuffled. Repeated rows stay repeated.
     """
-    found = docs.withColumn("_mentions", find_mentions(text_col))
+    found = docs.withColumn("_mentions", find_mentions(text_col, name_kinds(first_names)))
     has_any = F.size("_mentions") > 0
     # Copies of a text have the same changes, so these are worked out once for each text.
     mentions = materialize(

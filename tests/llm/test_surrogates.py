@@ -57,3 +57,43 @@ def test_collisions_are_drawn_again(spark, monkeypatch):
     got = {r.value: r.surrogate for r in surrogates.assign_surrogates(df, KEY).collect()}
     assert got.keys() == set(proposals)
     assert len(set(got.values())) == len(got) and not set(got.values()) & got.keys()
+
+
+def people(text, **names):
+    return [(found, value) for _, _, kind, value, found in surrogates.mentions_in(text, **names) if kind.startswith("person")]
+
+
+def test_whole_names_are_found():
+    for text, found, value in (
+        ("met Olivia Brown there", "Olivia Brown", "Olivia Brown"),
+        ('"Anna Schmidt" said', "Anna Schmidt", "Anna Schmidt"),
+        ("(Anna Schmidt)", "Anna Schmidt", "Anna Schmidt"),
+        ("Peter O'Brien's car", "Peter O'Brien", "Peter O'Brien"),
+        ("Peter O’Brien", "Peter O’Brien", "Peter O'Brien"),
+        ("Anna Maria Schmidt left", "Anna Maria Schmidt", "Anna Schmidt"),
+        ("by John F. Kennedy.", "John F. Kennedy", "John Kennedy"),
+        ("by John Fitzgerald Kennedy.", "John Fitzgerald Kennedy", "John Fitzgerald"),
+        ("Jean-Pierre Müller-Lang ist", "Jean-Pierre Müller-Lang", "Jean-Pierre Müller-Lang"),
+        ("Ludwig van der Berg", "Ludwig van der Berg", "Ludwig Berg"),
+        ("David Paul came", "David Paul", "David Paul"),
+        ("ANNA SCHMIDT", "ANNA SCHMIDT", "Anna Schmidt"),
+        ("Иван Петрович Сидоров", "Иван Петрович Сидоров", "Иван Сидоров"),
+    ):
+        assert people(text) == [(found, value)], text
+    assert people("Anna went, Peter too. Brown bread") == []
+    assert [m[2] for m in surrogates.mentions_in("Anna Anna.Schmidt@mail.example.com")] == ["email"]
+    assert people("Emma Brown Wins. She wins") == [("Emma Brown", "Emma Brown")]
+
+
+def test_surnames_alone_stand_for_the_person():
+    text = "Brown? Olivia Brown and Peter Schmidt met. Ms Brown left, Schmidt's car stayed. Paul Brown came; Brown sat."
+    olivia, peter, paul = "Olivia Brown", "Peter Schmidt", "Paul Brown"
+    assert [value for _, value in people(text)] == [olivia, olivia, peter, olivia, peter, paul, paul]
+
+
+def test_names_of_the_caller(spark):
+    docs = spark.createDataFrame([("Zorabel Brown came. Ms Brown left.",)], "text string")
+    assert surrogates.replace_personal_data(docs, KEY).first().text == docs.first().text
+    new = surrogates.replace_personal_data(docs, KEY, first_names={("latin", "female"): ["Zorabel"]}).first().text
+    whole, surname = re.fullmatch(r"\w+ (\w+) came\. Ms (\w+) left\.", new).groups()
+    assert whole == surname != "Brown"
