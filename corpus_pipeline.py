@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relform.llm import decontamination, pieces, simhash, surrogates, toxicity
-from relform.session import checkpoint_dir
+from relform.session import checkpoint_dir, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -24,20 +24,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return docs.where(toxicity.score(weights, "text") < toxicity.THRESHOLD)
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near-duplicates.
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a number of its own for each row in ``_row``, which stays the same when read again."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+
 
-    Rows that repeat an id stay or go together, and rows without an id stay.
-    """
-    others = simhash.near_duplicate_groups(docs).where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(others.distinct(), "doc_id", "left_anti")
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One row of each group of near-duplicates: that with the smallest id, or any if none has one."""
+    rows = numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    groups = simhash.near_duplicate_groups(rows.select(order.alias("order"), "text"), "order")
+    others = groups.where(F.col("order._row") != F.col("component_id._row")).select("order._row")
+    return rows.join(others, "_row", "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that share no run of ten words with ``benchmark``; rows without an id stay."""
+    """The rows whose text shares no run of ten words with ``benchmark``."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    found = decontamination.contamination(docs, benchmark).where("contaminated").select("doc_id")
-    return docs.join(found.distinct(), "doc_id", "left_anti")
+    rows = numbered(docs)
+    found = decontamination.contamination(rows, benchmark, "_row").where("contaminated").select("_row")
+    return rows.join(found, "_row", "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

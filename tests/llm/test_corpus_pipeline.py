@@ -45,3 +45,19 @@ def test_empty_table(spark, tmp_path):
     spark.createDataFrame([], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_rows_are_dropped_one_by_one(spark, tmp_path):
+    """Ids that repeat or are missing neither save a copy nor cost a clean text."""
+    rng = random.Random(12)
+    words = [a + b for a in ("sun", "sea", "tree", "hill", "road", "lake") for b in ("light", "side", "top", "way", "mark")]
+    twice, nameless, copied, clean, item, other = (" ".join(rng.choices(words, k=60)) for _ in range(6))
+    rows = [(1, twice), (1, twice), (None, nameless), (None, nameless), (2, copied), (3, copied), (None, copied), (3, clean)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, twice), (None, nameless), (2, copied), (3, clean)], key=str)
+
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, item), (1, clean), (None, item), (None, other)], "doc_id long, text string")
+    kept = corpus_pipeline.drop_contaminated(spark, docs, str(tmp_path))
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(1, clean), (None, other)], key=str)
