@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,26 +25,37 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
     return docs.where(toxicity.score(weights, "text") < toxicity.THRESHOLD)
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """``docs`` with a number of its own for each row in ``_row``, which stays the same when read again."""
-    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()))
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with an identity for each row, and the name of its column.
+
+    Rows read from Parquet files are known by their file and place in it, so no copy of the
+    texts is written. Others are numbered and checkpointed, to stay the same when read again.
+    """
+    name = "_row"
+    while name in docs.columns:
+        name += "_"
+    try:
+        place = docs.metadataColumn("_metadata")
+        return docs.withColumn(name, F.struct(place["file_name"].alias("file"), place["row_index"].alias("row"))), name
+    except AnalysisException:
+        return materialize(docs.withColumn(name, F.monotonically_increasing_id())), name
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One row of each group of near-duplicates: that with the smallest id, or any if none has one."""
-    rows = numbered(docs)
-    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_row")
+    rows, row = numbered(docs)
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.col(row).alias("row"))
     groups = simhash.near_duplicate_groups(rows.select(order.alias("order"), "text"), "order")
-    others = groups.where(F.col("order._row") != F.col("component_id._row")).select("order._row")
-    return rows.join(others, "_row", "left_anti").select(docs.columns)
+    others = groups.where(F.col("order.row") != F.col("component_id.row")).select(F.col("order.row").alias(row))
+    return rows.join(others, row, "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The rows whose text shares no run of ten words with ``benchmark``."""
     benchmark = spark.read.parquet(f"{tables_dir}/benchmark.parquet")
-    rows = numbered(docs)
-    found = decontamination.contamination(rows, benchmark, "_row").where("contaminated").select("_row")
-    return rows.join(found, "_row", "left_anti").select(docs.columns)
+    rows, row = numbered(docs)
+    found = decontamination.contamination(rows, benchmark, row).where("contaminated").select(row)
+    return rows.join(found, row, "left_anti").select(docs.columns)
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
