@@ -6,37 +6,40 @@
 
 ``--input`` is a CSV file or folder of CSV files (read with per-file encoding
 fallback and type inference) or a Parquet table. The tables are written as one
-committed set under ``--out``; ``--sql`` also writes the PostgreSQL script and
-``--csv`` one CSV folder per table. Spark settings come from ``spark-submit`` or
-the environment; ``spark.checkpoint.dir`` must name a shared folder.
+committed set under ``--out``, together with what could not be read
+(``unreadable_records``) or is refused by the target (``quarantine``). ``--sql`` also
+writes the PostgreSQL script and ``--csv`` one CSV folder per table. Sales deliveries may
+write dates in any of the known formats; the one that reads most dates is taken unless
+``--date-format`` names another. Spark settings come from ``spark-submit`` or the
+environment; ``spark.checkpoint.dir`` must name a shared folder.
 """
 
 from __future__ import annotations
 
 import argparse
-import uuid
 
-from relform.operators.export import write_csv_tables
-from relform.operators.tableset import write_table_set
-from relform.plans import clinical, exports, media, sales
+from pyspark.sql import functions as F
+
+from relform.functions.dates import parse_ts
+from relform.operators.export import write_csv_tables, write_script
+from relform.plans import clinical, exports, loads, media, sales
+from relform.plans.date_formats import date_formats, with_dates
 from relform.session import build_session
 from relform.sources.csv import read_csv
 
 JOBS = {
-    "media": (media.media_tables, exports.media_script_rows),
-    "sales": (sales.sales_tables, exports.sales_script_rows),
-    "clinical": (clinical.clinical_tables, exports.clinical_script_rows),
+    "media": (loads.load_media, media.media_tables, exports.media_script_rows),
+    "sales": (loads.load_sales, sales.sales_tables, exports.sales_script_rows),
+    "clinical": (loads.load_clinical, clinical.clinical_tables, exports.clinical_script_rows),
 }
 
 
-def load_input(spark, path: str, quarantine_path: str):
-    """The delivered rows; unreadable CSV records go to ``quarantine_path``."""
-    if path.lower().endswith(".parquet"):
-        return spark.read.parquet(path)
-    rows, quarantine = read_csv(spark, path)
-    quarantine.write.parquet(quarantine_path)
-    print(quarantine_path, spark.read.parquet(quarantine_path).count(), "unreadable records")
-    return rows
+def dated(lines, date_format: str | None):
+    """Invoice lines with their dates read in ``date_format``, or in the format that fits best."""
+    if date_format:
+        return lines.withColumn("InvoiceDate", parse_ts("InvoiceDate", date_format))
+    one = lines.withColumn("_delivery", F.lit(0))
+    return with_dates(one, date_formats(one, "_delivery"), "_delivery").drop("_delivery")
 
 
 def main(argv=None) -> None:
@@ -46,18 +49,21 @@ def main(argv=None) -> None:
     parser.add_argument("--out", required=True)
     parser.add_argument("--sql")
     parser.add_argument("--csv")
+    parser.add_argument("--date-format", help="such as yyyy-MM-dd HH:mm (sales only)")
     args = parser.parse_args(argv)
     spark = build_session(f"relform-{args.job}")
-    build_tables, build_script = JOBS[args.job]
-    data = load_input(spark, args.input, f"{args.out}_quarantine/{uuid.uuid4().hex}")
-    tables = build_tables(data)
-    print(write_table_set(tables, args.out))
+    load, build_tables, build_script = JOBS[args.job]
+    if args.input.lower().endswith(".parquet"):
+        data, unreadable = spark.read.parquet(args.input), None
+    else:
+        data, unreadable = read_csv(spark, args.input)
+    if args.job == "sales":
+        data = dated(data, args.date_format)
+    print(load(data, args.out, unreadable))
     if args.sql:
-        from relform.operators.export import write_script
-
         print(args.sql, write_script(build_script(data), args.sql), "statements")
     if args.csv:
-        for name, rows, _ in write_csv_tables(tables, args.csv):
+        for name, rows, _ in write_csv_tables(build_tables(data), args.csv):
             print(name, rows)
 
 

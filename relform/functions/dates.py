@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from relform.functions.text import strip_ws
 
-# Shape of an invoice timestamp written M/d/yyyy H:mm: month and day with or
-# without a leading zero, four-digit year, hour with or without a leading zero,
-# two-digit minute, nothing before or after.
-INVOICE_TS_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{4}) (\d{1,2}):(\d{2})\z"
+# How invoice dates are written, unless a delivery says otherwise.
+INVOICE_FORMAT = "M/d/yyyy H:mm"
+
+# Formats that deliveries of invoices use. Where two read a delivery equally well, the first counts.
+INVOICE_FORMATS = [
+    INVOICE_FORMAT, "d/M/yyyy H:mm", "yyyy-MM-dd HH:mm", "M/d/yy H:mm", "d/M/yy H:mm", "yy/M/d H:mm",
+]
 
 # English month names, January first; their position is the month number.
 MONTH_NAMES = [
@@ -30,20 +35,30 @@ def _part(c: Column, pattern: str, idx: int) -> Column:
     return F.regexp_extract(c, pattern, idx).cast("int")
 
 
-def parse_invoice_ts(c: str | Column) -> Column:
-    """Parse ``M/d/yyyy H:mm`` to a timestamp without time zone.
+def parse_ts(c: str | Column, fmt: str) -> Column:
+    """Parse text of exactly the format ``fmt`` to a timestamp without time zone.
 
-    The shape is checked by one regular expression, the parts are cut by one
-    split, and the calendar is checked by ``try_make_timestamp_ntz``: 2/29/2019,
-    hour 24 or minute 60 give null rather than an error, and no session time zone
-    is involved.
+    A format has the parts y, M, d, H and m, with other characters between them. ``yyyy`` is a
+    year, ``yy`` its last two digits, read as 20yy; other doubled letters are two digits and
+    single ones one or two. Dates that don't exist, hour 24 and minute 60 give null rather
+    than an error, and no session time zone is involved.
     """
+    parts = re.findall(r"y+|M+|d+|H+|m+", fmt)
+    between = re.split(r"y+|M+|d+|H+|m+", fmt)
+    digits = [r"\d{1,2}" if len(part) == 1 else rf"\d{{{len(part)}}}" for part in parts]
+    shape = "^" + "".join(re.escape(sep) + d for sep, d in zip(between, digits)) + re.escape(between[-1]) + r"\z"
     c = _col(c)
     # The split is evaluated unconditionally (text of the wrong shape becomes null
     # first), so Spark computes it once and shares it among the five parts.
-    parts = F.split(F.when(c.rlike(INVOICE_TS_PATTERN), c), "[/ :]", 5)
-    num = [parts[i].cast("int") for i in range(5)]
-    return F.try_make_timestamp_ntz(num[2], num[0], num[1], num[3], num[4], F.lit(0))
+    numbers = F.split(F.when(c.rlike(shape), c), "[^0-9]+", len(parts))
+    value = {part[0]: numbers[k].cast("int") for k, part in enumerate(parts)}
+    year = value["y"] + 2000 if "yyyy" not in parts else value["y"]
+    return F.try_make_timestamp_ntz(year, value["M"], value["d"], value["H"], value["m"], F.lit(0))
+
+
+def parse_invoice_ts(c: str | Column) -> Column:
+    """Parse ``M/d/yyyy H:mm``, the agreed format of invoice dates."""
+    return parse_ts(c, INVOICE_FORMAT)
 
 
 def date_of(ts: str | Column) -> Column:

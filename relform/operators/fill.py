@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StringType
 
 from relform.functions.text import MISSING_TEXT
 
@@ -19,12 +19,15 @@ def fill_text(df: DataFrame, cols: Sequence[str], value: str = MISSING_TEXT) ->
 
 def fill_zero_int(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Fill nulls (and NaN) with 0 and truncate to a 64-bit integer (``-1.9`` gives ``-1``)."""
-    present = [c for c in cols if c in df.columns]
+    types = {f.name: f.dataType for f in df.schema.fields}
     out = {}
-    for c in present:
-        as_double = F.col(c).cast("double")
-        whole = F.when(~F.isnan(as_double), as_double).try_cast("long")
-        out[c] = F.coalesce(whole, F.lit(0).cast("long"))
+    for c in cols:
+        if c in types:
+            whole = F.col(c)
+            if not isinstance(types[c], IntegralType):  # whole numbers stay exact, whatever their size
+                as_double = whole.cast("double")
+                whole = F.when(~F.isnan(as_double), as_double).try_cast("long")
+            out[c] = F.coalesce(whole.cast("long"), F.lit(0).cast("long"))
     return df.withColumns(out)
 
 

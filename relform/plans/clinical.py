@@ -132,9 +132,9 @@ def keyed_measurements(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     With a key, reloading after a stop replaces rows instead of doubling them.
     """
-    raw = read_table(spark, tables_dir, "encounters")
-    metrics = metric_columns(raw)
-    first = first_per_key(raw, ["encounter_id"], metrics, ORDER_COL)
+    clean = _clean(spark, tables_dir)
+    metrics = metric_columns(clean)
+    first = first_per_key(clean, ["encounter_id"], metrics, ORDER_COL)
     return unpivot_metrics(first, ["encounter_id"], metrics, fill=0.0)
 
 
@@ -145,9 +145,9 @@ def write_keyed_measurements(spark: SparkSession, encounters_path: str, out_path
     a stop replaces each metric's rows instead of adding a second copy; within a
     partition encounter_id is unique.
     """
-    raw = spark.read.parquet(encounters_path)
-    metrics = metric_columns(raw)
-    first = first_per_key(raw, ["encounter_id"], metrics, ORDER_COL)
+    clean = clean_encounters(spark.read.parquet(encounters_path))
+    metrics = metric_columns(clean)
+    first = first_per_key(clean, ["encounter_id"], metrics, ORDER_COL)
     keyed = unpivot_metrics(first, ["encounter_id"], metrics, fill=0.0)
     (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("metric_name").parquet(out_path))

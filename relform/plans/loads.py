@@ -68,9 +68,10 @@ def load_media(titles: DataFrame, out_dir: str, unreadable: DataFrame | None = N
     return write_load(checked, MEDIA_LOAD_SPECS, out_dir, unreadable)
 
 
-def load_clinical(encounters: DataFrame, out_dir: str, unreadable: DataFrame) -> str:
+def load_clinical(encounters: DataFrame, out_dir: str, unreadable: DataFrame | None = None) -> str:
     """Write the clinical tables, whose types follow the data; return the set's folder."""
-    return write_table_set({**clinical.clinical_tables(encounters), UNREADABLE: unreadable}, out_dir)
+    tables = clinical.clinical_tables(encounters)
+    return write_table_set(tables if unreadable is None else {**tables, UNREADABLE: unreadable}, out_dir)
 
 
 def sales_delivery_load(spark: SparkSession, tables_dir: str) -> DataFrame:

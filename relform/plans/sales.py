@@ -37,8 +37,12 @@ TABLE_ORDER = ["Customers", "Products", "Invoices", "Order_Details"]
 
 
 def clean_lines(lines: DataFrame, order_col: str | None = ORDER_COL) -> DataFrame:
-    """Fill, parse dates and normalise NaN prices; keeps ``order_col`` and ``InvoiceDate``."""
-    ts = parse_invoice_ts("InvoiceDate")
+    """Fill, parse dates and normalise NaN prices; keeps ``order_col`` and ``InvoiceDate``.
+
+    Dates that are timestamps already, from a delivery with another format, are taken as they are.
+    """
+    is_text = dict(lines.dtypes)["InvoiceDate"] == "string"
+    ts = parse_invoice_ts("InvoiceDate") if is_text else F.col("InvoiceDate")
     return lines.select(
         *([order_col] if order_col else []),
         "InvoiceNo",

@@ -30,7 +30,8 @@ from relform.operators.fill import drop_named_like, fill_by_type
 from relform.operators.reshape import metric_columns, unpivot_metrics
 from relform.operators.scan import prefix_scan
 from relform.plans import sales
-from relform.sources.delimited import read_delivered_files
+from relform.sources.csv import csv_records, text_lines
+from relform.sources.delimited import INVOICE_COLUMNS, typed_records
 
 ORDER_COL = "line_no"
 
@@ -274,9 +275,6 @@ def hourly_totals(spark: SparkSession, delta_dir: str) -> DataFrame:
 
 # --- delivered files landing in a folder --------------------------------------
 
-# Columns of Spark's binaryFile source: each file whole, as one row.
-BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
-
 _RECORD_SCHEMA = (
     "file_name string, record_no long, InvoiceNo string, StockCode string, Description string, "
     "Quantity long, InvoiceDate string, UnitPrice double, CustomerID long, Country string"
@@ -288,20 +286,20 @@ def ingest_landing_folder(
 ) -> DataFrame:
     """Read CSV files as they land in ``in_dir`` (each whole, once) into typed records.
 
-    ``name_of`` maps the file path column to the delivered file name (default:
-    the full path, as folders may hold files of the same name). Unreadable records go to ``<out_dir>/quarantine``.
+    ``name_of`` maps the file path column to the delivered file name (default: the full path,
+    as folders may hold files of the same name). Unreadable records go to ``<out_dir>/quarantine``.
     """
-    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA)
-              .option("recursiveFileLookup", "true"))
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    files = reader.load(in_dir)
-    name = name_of(F.col("path")) if name_of else F.col("path")
-    files = files.select(name.alias("path"), "content")
+    files = text_lines(reader.text(in_dir))
     records_dir, quarantine_dir = os.path.join(out_dir, "records"), os.path.join(out_dir, "quarantine")
+    name = name_of(F.col("file_name")) if name_of else F.col("file_name")
+    header = ",".join(column for column, _ in INVOICE_COLUMNS)
 
     def parse(batch: DataFrame, batch_id: int) -> None:
-        rows, bad = read_delivered_files(batch)
+        records, _ = csv_records(batch, header)
+        rows, bad = typed_records(records.withColumn("file_name", name), INVOICE_COLUMNS)
         rows.write.mode("overwrite").parquet(_batch_path(records_dir, batch_id))
         bad.write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))
 

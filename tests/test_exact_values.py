@@ -5,10 +5,11 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from relform.functions.dates import parse_invoice_ts
+from relform.operators.fill import fill_zero_int
 from relform.operators.conform import key_text, money
-from relform.plans import approx, media, sales
+from relform.plans import approx, clinical, media, sales
 from relform.sources.csv import read_csv
-from relform.sources.delimited import read_delivered_files
+from relform.sources.delimited import read_delivered_lines
 from relform.streaming import jobs
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n"
@@ -32,8 +33,10 @@ def test_huge_key_values_have_a_text(spark):
 def test_long_fields_numbers_and_ids(spark, tmp_path):
     long_field, many_lines = "x" * 100_000, "line\n" * 1500
     body = f'1,A,"{long_field}",5,,1,9007199254740993,\n2,B,"{many_lines}",12,,2.5,,\n3,C,c,5f,,1,,\n4,D,d,5,,12d,,\n5,E,"open,1,,1,,\n'
-    (tmp_path / "a.csv").write_text(HEADER + body)
-    rows, quarantine = read_delivered_files(spark.read.format("binaryFile").load(str(tmp_path)))
+    text = (HEADER + body).removesuffix("\n").split("\n")
+    lines = spark.createDataFrame([("a.csv", n, t.encode()) for n, t in enumerate(text, 1)],
+                                  "file_name string, file_line long, payload binary")
+    rows, quarantine = read_delivered_lines(lines)
     got = {r.InvoiceNo: r for r in rows.collect()}
     assert got["1"].Description == long_field and got["1"].CustomerID == 9007199254740993
     assert got["2"].Description == many_lines and got.keys() == {"1", "2"}
@@ -65,3 +68,15 @@ def test_catalog_estimates_are_close(spark, sf001):
     exact = media.actors(spark, sf001).agg(F.count(F.lit(1))).first()[0]
     name = next(k for k in got if k in ("cast", "actors"))
     assert abs(got[name] / exact - 1) < 0.02
+
+
+def test_large_whole_numbers_stay_exact(spark):
+    years = spark.createDataFrame([(9007199254740993, 1.9, "17850.0"), (None, float("nan"), None)], "a long, b double, c string")
+    assert [tuple(r) for r in fill_zero_int(years, ["a", "b", "c", "absent"]).collect()] == [(9007199254740993, 1, 17850), (0, 0, 0)]
+
+
+def test_missing_keyed_measurements_are_zero(spark, tmp_path):
+    rows = [(1, 7, float("nan"), 2.5), (2, 7, 9.0, 9.0), (3, 8, None, 1.0)]
+    spark.createDataFrame(rows, "line_no long, encounter_id long, d1_x double, h1_x double").write.parquet(f"{tmp_path}/encounters.parquet")
+    got = {tuple(r) for r in clinical.keyed_measurements(spark, str(tmp_path)).collect()}
+    assert got == {(7, "d1_x", 0.0), (7, "h1_x", 2.5), (8, "d1_x", 0.0), (8, "h1_x", 1.0)}
