@@ -83,6 +83,22 @@ DIGIT_KINDS = re.compile(
     r"|(?P<card>(?<![\w+])\d(?:[ -]?\d){12,18}(?!\w))"
     r"|(?P<phone>(?<!\w)\+?\(?\d(?:[ ().-]{0,2}\d){8,14}(?!\w))"
 )
+#: Card numbers are grouped evenly and begin with the digit of an issuer; a check digit ends them.
+CARD_SHAPE = re.compile(r"[2-6](?:\d{12,18}|\d{3}([ -])\d{4}\1\d{4}\1\d{1,7}|\d{3}([ -])\d{6}\2\d{5})")
+#: How phone numbers are written: international, with an area code in brackets, as 3-3-4 digits,
+#: in pairs, or with a leading zero. Dates, decimals and grouped thousands look otherwise.
+PHONE_SHAPE = re.compile(
+    r"\+.*|\(\d{2,5}\).*|(?:1[ .-])?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}|0\d(?:[ .-]\d\d){4}|0\d{2,4}[ -]\d(?:[ -]?\d){4,9}"
+)
+#: Any number after one of these words is a phone number.
+PHONE_WORD = re.compile(r"\b(?:phone|tele?ph?one?|tel|telefon|teléfono|téléphone|mobile|móvil|cell|handy|fax|call|тел|телефон)\b\W{0,3}(?:\w+\W{1,2})?$", re.I)
+#: Titles before a name, by gender.
+TITLES = {"male": "Mr|Mister|Herr|Herrn|Monsieur|Señor|Sr|Signor|Don", "female": "Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Señorita|Sra|Signora|Doña"}
+#: Words that make a place or thing of the first name before them.
+NO_SURNAMES = frozenset(
+    "Airport Avenue Bay Beach Boulevard Bridge Castle Church City College County Day Falls Gardens Hall Hospital House Island "
+    "Lake Park Period Place Platz Road School Square Station Straße Street Tower University Valley".split()
+)
 UPPER = "".join(c for c in map(chr, range(0x2000)) if c.isupper())
 #: A capitalised word with its hyphenated and apostrophe parts, but without a possessive s.
 NAME_WORD = re.compile(rf"(?<![^\W_])[{UPPER}][^\W\d_]*(?:['’-][{UPPER}][^\W\d_]*)*(?![^\W_])")
@@ -91,6 +107,9 @@ PARTICLES = "van|von|der|den|de|la|las|los|le|du|des|del|della|di|da|do|dos|zu|z
 #: What may follow a first name: initials, particles and names; and a further surname after one.
 NEXT_NAME = re.compile(rf"(?:{GAP}(?:{PARTICLES}))*{GAP}(?:[dl]['’])?(?:(?P<initial>[{UPPER}]\.?)(?!\w|['’-])|(?P<word>{NAME_WORD.pattern}))")
 FURTHER_NAME = re.compile(rf"[ \t\xa0]+(?:y[ \t\xa0]+)?(?P<word>{NAME_WORD.pattern})")
+TITLED = re.compile(rf"\b(?:(?P<male>{TITLES['male']})|(?P<female>{TITLES['female']}))\.?{GAP}(?:(?:Dr|Prof)\.?{GAP})?(?P<name>{NAME_WORD.pattern}(?:(?:{GAP}(?:{PARTICLES}))*[ \t\xa0]+{NAME_WORD.pattern})?)")
+#: A surname before the first name, as in lists.
+REVERSED = re.compile(rf"(?P<surname>{NAME_WORD.pattern}),[ \t\xa0](?P<first>{NAME_WORD.pattern})(?=[ \t\xa0]*(?:[.;:)\n(]|$))")
 PATRONYMIC = re.compile(r".+(?:вич|вна|ична)", re.I)
 EMAIL = re.compile(r"[\w.+-]+@[\w-]+(?:\.[\w-]+)+")
 DIGIT = re.compile(r"\d")
@@ -143,7 +162,7 @@ def people_in(text: str, kinds: Mapping[str, str]) -> Iterator[tuple[int, int, s
                 names.append((plain(m["word"]), at))
                 if names[-1][0] not in kinds and not PATRONYMIC.fullmatch(m["word"]):
                     break
-        if not names:
+        if not names or names[0][0] in NO_SURNAMES:
             continue
         surname, end = names[-1]
         surnames = [surname]
@@ -158,6 +177,21 @@ def people_in(text: str, kinds: Mapping[str, str]) -> Iterator[tuple[int, int, s
         yield start, end, kind, value, text[start:end]
         for name in surnames:
             by_surname.setdefault(name, []).append((start, kind, value))
+    for m in REVERSED.finditer(text) if "," in text else ():
+        first, surname = plain(m["first"]), plain(m["surname"])
+        if (kind := kinds.get(first)) and surname not in kinds:
+            by_surname.setdefault(surname, []).append((m.start(), kind, f"{first} {surname}"))
+            yield m.start(), m.end(), kind, f"{first} {surname}", m[0]
+    for m in TITLED.finditer(text):
+        names = plain(m["name"]).split()
+        # People whose whole name is in the text are known by it already.
+        if names[-1] not in by_surname and names[0] not in kinds:
+            script = "cyrillic" if re.search("[а-яё]", names[-1]) else "latin"
+            kind, value = f"person {script} {'male' if m['male'] else 'female'}", " ".join((names[0], names[-1]) if len(names) > 1 else names)
+            by_surname[names[-1]] = [(m.start("name"), kind, value)]
+            yield *m.span("name"), kind, value, m["name"]
+    for people in by_surname.values():
+        people.sort()
     if not by_surname:
         return
     for start, stop, word in words:
@@ -184,7 +218,8 @@ def mentions_in(text: str | None, kinds: Mapping[str, str] = NAME_KINDS) -> Iter
     if DIGIT.search(text):
         for m in DIGIT_KINDS.finditer(text):
             value = m[0] if m.lastgroup == "ip" else re.sub(r"\D", "", m[0])
-            found.append((*m.span(), m.lastgroup, value, m[0]))
+            if is_personal(text, m, value):
+                found.append((*m.span(), m.lastgroup, value, m[0]))
     end = 0
     for mention in sorted(found, key=lambda m: (m[0], -m[1])):
         if mention[0] >= end:
@@ -192,6 +227,15 @@ def mentions_in(text: str | None, kinds: Mapping[str, str] = NAME_KINDS) -> Iter
             yield mention
 
 
+def is_personal(text: str, m: re.Match, digits: str) -> bool:
+    """Whether a run of digits is what it looks like, and no date, amount, order or book number."""
+    if m.lastgroup == "card":
+        return bool(CARD_SHAPE.fullmatch(m[0])) and luhn_digit(digits[:-1]) == digits[-1]
+    if m.lastgroup == "phone":
+        return bool(PHONE_SHAPE.fullmatch(m[0]) or PHONE_WORD.search(text[max(m.start() - 30, 0) : m.start()]))
+    return all(int(part) < 256 for part in digits.split("."))
+
+
 def drawn(key: bytes, *about: object) -> Iterator[int]:
     """Endless keyed numbers from 0 to 65535."""
     block = 0
@@ -219,7 +263,8 @@ def surrogate_of(kind: str, value: str, attempt: int, key: bytes) -> str:
     if kind == "email":
         local, _, domain = value.partition("@")
         name, _, top = domain.rpartition(".")
-        return f"{like(local, draw)}@{like(name, drawn(key, 'domain', domain))}.{top}"
+        # Short names run out within a domain, so later attempts make them longer.
+        return f"{like(local + 'x' * (attempt // 3), draw)}@{like(name, drawn(key, 'domain', domain))}.{top}"
     if kind == "ip":
         return ".".join(str(1 + next(draw) % 254) for _ in range(4))
     if kind.startswith("person"):
@@ -241,6 +286,8 @@ def as_written(surrogate: str, kind: str, found: str) -> str:
         return "".join(next(digits) if c.isdigit() else c for c in found)
     if kind.startswith("person") and len(found.split()) == 1:
         surrogate = surrogate.split()[-1]
+    elif kind.startswith("person") and "," in found:
+        surrogate = ", ".join(reversed(surrogate.split()))
     return surrogate.upper() if found.isupper() else surrogate
 
 
@@ -301,6 +348,13 @@ def assign_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
     raise RuntimeError("more entities of one format than it has surrogates")
 
 
+def unused(docs: DataFrame, name: str) -> str:
+    """``name``, made longer until ``docs`` has no such column."""
+    while name in docs.columns:
+        name += "_"
+    return name
+
+
 def replace_personal_data(
     docs: DataFrame, key: bytes, text_col: str = "text",
     first_names: Mapping[tuple[str, str], str | Iterable[str]] = COMMON_NAMES,
@@ -312,22 +366,23 @@ def replace_personal_data(
     Documents without personal data, with empty or with null text come back unchanged and
     are not shuffled. Repeated rows stay repeated.
     """
-    found = docs.withColumn("_mentions", find_mentions(text_col, name_kinds(first_names)))
-    has_any = F.size("_mentions") > 0
+    listed, digest, changes_col = (unused(docs, name) for name in ("_mentions", "_digest", "_changes"))
+    found = docs.withColumn(listed, find_mentions(text_col, name_kinds(first_names)))
+    has_any = F.size(listed) > 0
     # Copies of a text have the same changes, so these are worked out once for each text.
     mentions = materialize(
-        found.where(has_any).select(F.md5(text_col).alias("_digest"), F.explode("_mentions").alias("m"))
-        .select("_digest", "m.*").distinct()
+        found.where(has_any).select(F.md5(text_col).alias(digest), F.explode(listed).alias("m"))
+        .select(digest, "m.*").distinct()
     )
     surrogates = assign_surrogates(mentions.select("kind", "value").distinct(), key)
     changes = (
         mentions.join(surrogates, ["kind", "value"])
-        .select("_digest", F.struct("first", "last", written("surrogate", "kind", "found").alias("text")).alias("change"))
-        .groupBy("_digest").agg(F.array_sort(F.collect_list("change")).alias("_changes"))
+        .select(digest, F.struct("first", "last", written("surrogate", "kind", "found").alias("text")).alias("change"))
+        .groupBy(digest).agg(F.array_sort(F.collect_list("change")).alias(changes_col))
     )
     changed = (
-        found.where(has_any).withColumn("_digest", F.md5(text_col)).join(changes, "_digest")
-        .withColumn(text_col, rewritten(text_col, "_changes"))
+        found.where(has_any).withColumn(digest, F.md5(text_col)).join(changes, digest)
+        .withColumn(text_col, rewritten(text_col, changes_col))
     )
     return found.where(~has_any).select(docs.columns).union(changed.select(docs.columns))
 

@@ -92,8 +92,38 @@ def test_surnames_alone_stand_for_the_person():
 
 
 def test_names_of_the_caller(spark):
-    docs = spark.createDataFrame([("Zorabel Brown came. Ms Brown left.",)], "text string")
+    docs = spark.createDataFrame([("Zorabel Brown came. Then Brown left.",)], "text string")
     assert surrogates.replace_personal_data(docs, KEY).first().text == docs.first().text
     new = surrogates.replace_personal_data(docs, KEY, first_names={("latin", "female"): ["Zorabel"]}).first().text
-    whole, surname = re.fullmatch(r"\w+ (\w+) came\. Ms (\w+) left\.", new).groups()
+    whole, surname = re.fullmatch(r"\w+ (\w+) came\. Then (\w+) left\.", new).groups()
     assert whole == surname != "Brown"
+
+
+def test_ordinary_numbers_stay():
+    for text in (
+        "2020-03-01 12:30:45", "3.14159265358979", "order 100200300400", "1 234 567 890 people", "ISBN 978-3-16-148410-0",
+        "ISBN 9783161484100", "seasons 2020-2021 2022-2023", "id 9807915762804490", "01.02.2020 12:30", "version 999.999.999.999",
+    ):
+        assert list(surrogates.mentions_in(text)) == [], text
+    for text, kind in (
+        ("phone: 100200300400", "phone"), ("Tel. 030 1234567", "phone"), ("01 23 45 67 89", "phone"), ("017-555-7713", "phone"),
+        ("+49 30 1234567", "phone"), ("4111-1111-1111-1111", "card"), ("378282246310005", "card"), ("3782 822463 10005", "card"),
+    ):
+        assert [m[2] for m in surrogates.mentions_in(text)] == [kind], text
+
+
+def test_short_addresses_of_a_domain_stay_distinct(spark):
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    docs = spark.createDataFrame([(f"{c}@example.com", c, 1, "x") for c in letters], "text string, _mentions string, _digest int, _changes string")
+    rows = surrogates.replace_personal_data(docs, KEY).collect()
+    assert len({r.text for r in rows}) == 26 and not {r.text for r in rows} & {f"{c}@example.com" for c in letters}
+    assert {(r._mentions, r._digest, r._changes) for r in rows} == {(c, 1, "x") for c in letters}
+
+
+def test_people_are_found_by_context():
+    assert people("Mr Giovanni Rossi came, Rossi left") == [("Giovanni Rossi", "Giovanni Rossi"), ("Rossi", "Giovanni Rossi")]
+    assert people("Frau Dr. Özdemir sagt") == [("Özdemir", "Özdemir")]
+    assert people("Brown, Olivia\nSchmidt, Peter") == [("Brown, Olivia", "Olivia Brown"), ("Schmidt, Peter", "Peter Schmidt")]
+    assert people("from Victoria Station, a Grace Period") == []
+    new = surrogates.as_written("Anna Banalin", "person latin female", "Brown, Olivia")
+    assert new == "Banalin, Anna"
