@@ -94,6 +94,7 @@ PHONE_SHAPE = re.compile(
 PHONE_WORD = re.compile(r"\b(?:phone|tele?ph?one?|tel|telefon|teléfono|téléphone|mobile|móvil|cell|handy|fax|call|тел|телефон)\b\W{0,3}(?:\w+\W{1,2})?$", re.I)
 #: Titles before a name, by gender.
 TITLES = {"male": "Mr|Mister|Herr|Herrn|Monsieur|Señor|Sr|Signor|Don", "female": "Mrs|Ms|Miss|Frau|Madame|Mme|Mlle|Señora|Señorita|Sra|Signora|Doña"}
+TITLE_WORDS = frozenset("|".join(TITLES.values()).split("|"))
 #: Words that make a place or thing of the first name before them.
 NO_SURNAMES = frozenset(
     "Airport Avenue Bay Beach Boulevard Bridge Castle Church City College County Day Falls Gardens Hall Hospital House Island "
@@ -177,12 +178,13 @@ def people_in(text: str, kinds: Mapping[str, str]) -> Iterator[tuple[int, int, s
         yield start, end, kind, value, text[start:end]
         for name in surnames:
             by_surname.setdefault(name, []).append((start, kind, value))
-    for m in REVERSED.finditer(text) if "," in text else ():
+    seen = {word for _, _, word in words}  # most texts name nobody, so they are searched no further
+    for m in REVERSED.finditer(text) if not seen.isdisjoint(kinds) else ():
         first, surname = plain(m["first"]), plain(m["surname"])
         if (kind := kinds.get(first)) and surname not in kinds:
             by_surname.setdefault(surname, []).append((m.start(), kind, f"{first} {surname}"))
             yield m.start(), m.end(), kind, f"{first} {surname}", m[0]
-    for m in TITLED.finditer(text):
+    for m in TITLED.finditer(text) if not seen.isdisjoint(TITLE_WORDS) else ():
         names = plain(m["name"]).split()
         # People whose whole name is in the text are known by it already.
         if names[-1] not in by_surname and names[0] not in kinds:
