@@ -107,15 +107,45 @@ def passes(test: Wanted, lang: str, hashes: np.ndarray, starts: np.ndarray) -> n
     return (test.bits.value[place >> 3] >> (place & 7).astype(np.uint8) & 1).astype(bool)
 
 
-def counted(lang: str, pieces: list[list[bytes]], length: int, wanted: list[list[Wanted]]) -> pa.RecordBatch:
-    """(lang, phrase, n) for the wanted phrases of ``length`` words within ``pieces``.
+def encoded(lang: str, pieces: list[list[bytes]]) -> pa.RecordBatch:
+    """One row for some texts of a language: their distinct words, separated by spaces, every
+    word's place among these, and the number of words in each piece."""
+    words = pa.array([w for piece in pieces for w in piece], pa.binary()).dictionary_encode()
+    lists = [pa.ListArray.from_arrays(pa.array([0, len(x)], pa.int32()), x)
+             for x in (words.indices, pa.array([len(p) for p in pieces], pa.int32()))]
+    vocabulary = pa.array([b" ".join(words.dictionary.to_pylist())], pa.binary())
+    return pa.RecordBatch.from_arrays([pa.array([lang]), vocabulary, *lists], ["lang", "vocabulary", "words", "pieces"])
+
+
+def encode_texts(texts: DataFrame) -> DataFrame:
+    """The words of ``texts`` (lang, text) in blocks, so that every wave finds them split already."""
+
+    def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: dict[str, list[list[bytes]]] = {}
+        size = 0
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                pieces = held.setdefault(lang, [])
+                for words in pieces_of(text.as_py()):
+                    pieces.append(words)
+                    size += len(words)
+                if size >= BLOCK_WORDS:
+                    yield from (encoded(lang, pieces) for lang, pieces in held.items())
+                    held, size = {}, 0
+        yield from (encoded(lang, pieces) for lang, pieces in held.items())
+
+    return materialize(texts.mapInArrow(encode, "lang string, vocabulary binary, words array<int>, pieces array<int>"))
+
+
+def counted(
+    lang: str, vocabulary: pa.Array, word: np.ndarray, pieces: np.ndarray, length: int, wanted: list[list[Wanted]]
+) -> pa.RecordBatch:
+    """(lang, phrase, n) for the wanted phrases of ``length`` words within a block's pieces.
 
     A phrase is wanted if it passes all tests of one of the lists. Single words are all
     counted, and an empty phrase tells how many there are.
     """
-    coded = pa.array([w for piece in pieces for w in piece], pa.binary()).dictionary_encode()
-    vocabulary, word = coded.dictionary, coded.indices.to_numpy().astype(np.int64)
-    piece = np.repeat(np.arange(len(pieces)), [len(p) for p in pieces])
+    piece = np.repeat(np.arange(len(pieces)), pieces)
     starts = np.arange(max(len(word) - length + 1, 0))
     starts = starts[piece[starts] == piece[starts + length - 1]]
     if wanted:
@@ -136,27 +166,20 @@ def counted(lang: str, pieces: list[list[bytes]], length: int, wanted: list[list
     return pa.RecordBatch.from_arrays([pa.array([lang] * len(first), pa.string()), phrase, pa.array(times)], ["lang", "phrase", "n"])
 
 
-def count_phrases(texts: DataFrame, length: int, min_count: int, *wanted: list[Wanted]) -> DataFrame:
+def count_phrases(blocks: DataFrame, length: int, min_count: int, *wanted: list[Wanted]) -> DataFrame:
     """(lang, phrase, words, n) of the wanted phrases that occur at least ``min_count`` times.
 
-    ``texts`` has (lang, text). Repeats are counted within each task first.
+    Repeats are counted within each block first.
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[str, list[list[bytes]]] = {}
-        size = 0
         for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                pieces = held.setdefault(lang, [])
-                for words in pieces_of(text.as_py()):
-                    pieces.append(words)
-                    size += len(words)
-                if size >= BLOCK_WORDS:
-                    yield from (counted(lang, pieces, length, wanted) for lang, pieces in held.items())
-                    held, size = {}, 0
-        yield from (counted(lang, pieces, length, wanted) for lang, pieces in held.items())
+            for lang, vocabulary, words, pieces in zip(*batch.columns):
+                known = pa.array(vocabulary.as_py().split(b" "), pa.binary())
+                word = words.values.to_numpy().astype(np.int64)
+                yield counted(lang.as_py(), known, word, pieces.values.to_numpy(), length, wanted)
 
-    found = texts.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+    found = blocks.mapInArrow(count, "lang string, phrase string, n long").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
     return materialize(found.where(F.col("n") >= min_count).withColumn("words", F.split("phrase", " ")))
 
 
@@ -217,7 +240,7 @@ def collocations(
     have no words, and documents without a language count as ``und``. Repeated rows count
     each time; other columns are not read.
     """
-    texts = docs.select(F.coalesce(lang_col, F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text_col).cast("binary").alias("text"))
+    texts = encode_texts(docs.select(F.coalesce(lang_col, F.lit(UNKNOWN_LANGUAGE)).alias("lang"), F.col(text_col).cast("binary").alias("text")))
     counts = count_phrases(texts, 1, min_count)
     words, totals = counts.where("phrase != ''"), counts.where("phrase = ''").select("lang", F.col("n").alias("total"))
     frequent = filter_of(words, 1)
