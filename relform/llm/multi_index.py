@@ -5,9 +5,13 @@ of centroids, one for each half, names a cell, so two small codebooks give a fin
 query reaches cells in the order of the summed nearness of their two centroids, taken from
 a heap, until they hold enough entries; these are then compared exactly.
 
-How many entries are enough depends on the data: clustered vectors need few, vectors
-without structure many. The share is therefore measured on a bounded sample, as the
-smallest one whose recall against brute force reaches the target.
+The grid gets finer as the table grows. How many entries are enough depends on the data:
+clustered vectors need few, vectors without structure many. The share is therefore measured
+on a bounded sample, as the smallest one whose recall against brute force reaches the target.
+
+Entries lie in blocks of about equal size: small cells share one, and large cells are spread
+over several. A query is sent to each block once, with the cells that it wants there. Where
+many queries want one block, they are dealt out too, and each part gets a copy of the block.
 
 Nearness is the inner product. Equal vectors are indexed once, with their smallest ids, so
 a vector that occurs in a third of all rows fills no cell.
@@ -15,9 +19,9 @@ a vector that occurs in a third of all rows fills no cell.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from heapq import heappop, heappush
+from math import isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +31,14 @@ from pyspark.sql import functions as F
 from relform.session import materialize
 
 NEIGHBOURS = 20
-CENTROIDS = 12
+#: The grid is made so fine that a cell holds about this many entries, as far as the sample
+#: has enough vectors for each centroid.
+CELL_ENTRIES, CENTROID_ROWS = 350, 40
 #: Codebooks and the searched share are fitted on at most so many vectors and queries.
 SAMPLE_ROWS, SAMPLE_QUERIES = 10_000, 200
 TARGET_RECALL = 0.96
-#: Entries, and queries, of a cell that one task compares at a time.
-BLOCK_ENTRIES, BLOCK_QUERIES = 20_000, 2_000
+#: Entries of a block, and queries that one task compares with it: all, and at a time.
+BLOCK_ENTRIES, BLOCK_QUERIES, QUERY_SLICE = 5_000, 10_000, 500
 
 
 def centroids_of(rows: np.ndarray, count: int, seed: int = 3) -> np.ndarray:
@@ -58,6 +64,12 @@ class MultiIndex:
     second: np.ndarray
     entries: np.ndarray
 
+    def blocks(self) -> tuple[np.ndarray, np.ndarray]:
+        """First and last block of each cell, with all entries in a row and cut at equal distances."""
+        end = np.cumsum(self.entries)
+        first = (end - self.entries) // BLOCK_ENTRIES
+        return first, np.maximum(first, (end - 1) // BLOCK_ENTRIES)
+
     def cells(self, rows: np.ndarray) -> np.ndarray:
         """The cell of each vector: its centroid pair as one number."""
         half = self.first.shape[1]
@@ -86,10 +98,11 @@ class MultiIndex:
         return chosen
 
 
-def fit(sample: np.ndarray, neighbours: int, target: float = TARGET_RECALL) -> tuple[MultiIndex, float]:
-    """Codebooks for the sample, and the share of entries to search for the target recall."""
+def fit(sample: np.ndarray, total: int, neighbours: int, target: float = TARGET_RECALL) -> tuple[MultiIndex, float]:
+    """Codebooks for ``total`` vectors like the sample, and the share to search for the target recall."""
     half = sample.shape[1] // 2
-    index = MultiIndex(centroids_of(sample[:, :half], CENTROIDS), centroids_of(sample[:, half:], CENTROIDS), np.zeros(0))
+    count = max(4, min(isqrt(total // CELL_ENTRIES), len(sample) // CENTROID_ROWS))
+    index = MultiIndex(centroids_of(sample[:, :half], count), centroids_of(sample[:, half:], count), np.zeros(0))
     cells = index.cells(sample)
     index.entries = np.bincount(cells, minlength=len(index.first) * len(index.second))
     needed = []
@@ -122,14 +135,16 @@ def nearest_neighbours(
 
     Returns (query_id, rank, vec_id, score), nearest first, ties by smaller id; ``score`` is
     the inner product in double precision. Vectors that are null, zero or hold null or
-    non-finite components take no part. All vectors need the same length. Ids are distinct.
+    non-finite components take no part. All vectors need the same length. Rows that repeat
+    both id and vector count once; an id with several vectors is listed for each of them.
     """
+    vector = F.col(vector_col).cast("array<double>").alias("vector")
     kept = vectors.where(usable(F.col(vector_col)))
-    rows = kept.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+    rows = kept.select(F.col(id_col).alias("id"), vector)
     sampled = rows.orderBy(F.xxhash64("id"), "id").limit(SAMPLE_ROWS).toArrow()
     if not sampled.num_rows:
         return no_neighbours(vectors.sparkSession)
-    index, share = fit(matrix(sampled.column("vector").combine_chunks()), neighbours)
+    index, share = fit(matrix(sampled.column("vector").combine_chunks()), rows.count(), neighbours)
 
     @F.arrow_udf("int")
     def cell(column: pa.Array) -> pa.Array:
@@ -138,39 +153,52 @@ def nearest_neighbours(
     # No result needs more copies of one vector than its neighbours and the query itself.
     copies = Window.partitionBy("vector").orderBy("id")
     entries = materialize(
-        rows.withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= neighbours + 1)
+        rows.distinct().withColumn("copy", F.row_number().over(copies)).where(F.col("copy") <= neighbours + 1)
         .groupBy("vector").agg(F.array_sort(F.collect_list("id")).alias("ids"))
         .select("vector", "ids", cell("vector").alias("cell"))
     )
     index.entries = np.zeros(len(index.first) * len(index.second), np.int64)
     for number, count in entries.groupBy("cell").count().collect():
         index.entries[number] = count
+    first, last = index.blocks()
     wanted = max(share * index.entries.sum(), 2 * neighbours)
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("long")
+    def block(cells: pa.Array, spread: pa.Array) -> pa.Array:
+        at = cells.to_numpy()
+        return pa.array(first[at] + spread.to_numpy() % (last - first + 1)[at])
+
+    @F.arrow_udf("array<struct<block: long, cells: array<int>>>")
     def route(column: pa.Array) -> pa.Array:
-        return pa.array([index.route(query, wanted) for query in matrix(column)], pa.list_(pa.int32()))
+        routes = []
+        for query in matrix(column):
+            cells_in = {}
+            for number in index.route(query, wanted):
+                for place in range(first[number], last[number] + 1):
+                    cells_in.setdefault(place, []).append(number)
+            routes.append([{"block": place, "cells": cells} for place, cells in cells_in.items()])
+        return pa.array(routes, pa.list_(pa.struct([("block", pa.int64()), ("cells", pa.list_(pa.int32()))])))
+
+    asked = materialize(
+        kept.where(queries).select(F.col(id_col).alias("id"), vector).distinct().withColumn("route", route("vector"))
+    )
+    # One row for each block, so at most one for BLOCK_ENTRIES vectors.
+    parts = F.broadcast(
+        asked.select(F.explode("route.block").alias("block")).groupBy("block")
+        .agg((1 + F.floor(F.count("*") / BLOCK_QUERIES)).alias("parts"))
+    )
+    sent = asked.select("id", "vector", F.inline("route")).join(parts, "block").withColumn(
+        "part", F.pmod(F.xxhash64("id"), "parts")
+    )
+    stored = entries.withColumn("block", block("cell", F.xxhash64("vector"))).join(parts, "block").withColumn(
+        "part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1))
+    )
 
     def nearest(queries: pa.Table, entries: pa.Table) -> pa.Table:
-        found = []
-        if queries.num_rows and entries.num_rows:
-            stored, ids = matrix(entries.column("vector").combine_chunks()), entries.column("ids").to_pylist()
-            for start in range(0, queries.num_rows, BLOCK_QUERIES):
-                part = queries.slice(start, BLOCK_QUERIES)
-                found += best_in_block(part.column("id").to_pylist(), matrix(part.column("vector").combine_chunks()), stored, ids, neighbours)
-        return pa.Table.from_pylist(found, pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
-
-    # Large cells are dealt out over several tasks, and their queries go to each of these.
-    blocks = 1 + index.entries // BLOCK_ENTRIES
-    block_count = F.element_at(F.array(*(F.lit(int(b)) for b in blocks)), F.col("cell") + 1)
-    asked = (
-        kept.where(queries).select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
-        .withColumn("cell", F.explode(route("vector")))
-        .withColumn("block", F.explode(F.sequence(F.lit(0), block_count - 1)))
-    )
-    stored = entries.withColumn("block", F.pmod(F.xxhash64("vector"), block_count).cast("int"))
+        return nearest_in_block(queries, entries, neighbours)
+
     found = (
-        asked.groupBy("cell", "block").cogroup(stored.groupBy("cell", "block"))
+        sent.drop("parts").groupBy("block", "part").cogroup(stored.drop("parts").groupBy("block", "part"))
         .applyInArrow(nearest, "query_id long, vec_id long, score double")
     )
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
@@ -180,19 +208,35 @@ def nearest_neighbours(
     )
 
 
-def best_in_block(
-    query_ids: list[int], queries: np.ndarray, stored: np.ndarray, ids: list[list[int]], neighbours: int
-) -> Iterator[dict]:
-    """The nearest entries of each query within one block, copies listed one by one."""
-    nearness = queries @ stored.T
-    # One more than asked for, as the query's own vector is among them; ties at the end stay in.
-    place = min(neighbours + 1, len(stored))
-    least = -np.partition(-nearness, place - 1, axis=1)[:, place - 1]
-    for row, query in enumerate(query_ids):
-        near = np.flatnonzero(nearness[row] >= least[row])
-        scores = np.array([float(np.dot(queries[row], stored[k])) for k in near])
-        pairs = sorted((-score, i) for score, k in zip(scores.tolist(), near) for i in ids[k] if i != query)
-        yield from ({"query_id": query, "vec_id": i, "score": -score} for score, i in pairs[:neighbours])
+def nearest_in_block(queries: pa.Table, entries: pa.Table, neighbours: int) -> pa.Table:
+    """The nearest entries of each query in the cells that it wants, copies listed one by one."""
+    query_ids, vec_ids, scores = [], [], []
+    if queries.num_rows and entries.num_rows:
+        entries = entries.sort_by("cell")
+        stored, ids = matrix(entries.column("vector").combine_chunks()), entries.column("ids").to_pylist()
+        cells, starts = np.unique(entries.column("cell").to_numpy(), return_index=True)
+        ends = np.append(starts[1:], len(stored))
+        # One more than asked for, as the query's own vector is among them; ties at the end stay in.
+        place = min(neighbours + 1, len(stored))
+        for offset in range(0, queries.num_rows, QUERY_SLICE):
+            part = queries.slice(offset, QUERY_SLICE)
+            asked, wanted = matrix(part.column("vector").combine_chunks()), part.column("cells").combine_chunks()
+            who, which = np.repeat(np.arange(len(asked)), wanted.value_lengths().to_numpy()), wanted.flatten().to_numpy()
+            nearness = np.full((len(asked), len(stored)), -np.inf)
+            for cell, start, end in zip(cells, starts, ends):
+                rows = who[which == cell]
+                nearness[rows, start:end] = asked[rows] @ stored[start:end].T
+            least = -np.partition(-nearness, place - 1, axis=1)[:, place - 1]
+            for row, query in enumerate(part.column("id").to_pylist()):
+                near = np.flatnonzero((nearness[row] >= least[row]) & (nearness[row] > -np.inf))
+                exact = [float(np.dot(asked[row], stored[k])) for k in near]
+                best = sorted((-score, i) for score, k in zip(exact, near) for i in ids[k] if i != query)[:neighbours]
+                query_ids += [query] * len(best)
+                vec_ids += [i for _, i in best]
+                scores += [-score for score, _ in best]
+    return pa.table({
+        "query_id": pa.array(query_ids, pa.int64()), "vec_id": pa.array(vec_ids, pa.int64()), "score": pa.array(scores, pa.float64()),
+    })
 
 
 def no_neighbours(spark: SparkSession) -> DataFrame:

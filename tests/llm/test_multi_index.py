@@ -49,6 +49,45 @@ def test_copies_ties_and_unusable_vectors(spark, monkeypatch):
     assert by_query.keys() == {0, 20, 100}
 
 
+def test_repeated_rows_count_once(spark):
+    rows = [(0, [1.0, 0.0]), (1, [2.0, 0.0]), (1, [2.0, 0.0]), (2, [1.0, 1.0]), (0, [1.0, 0.0])]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = multi_index.nearest_neighbours(df, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [tuple(r) for r in got] == [(0, 1, 1, 2.0), (0, 2, 2, 1.0)]
+
+
+def test_full_cells_and_busy_blocks_are_spread(spark, monkeypatch):
+    """Nearly all vectors lie in one cell, and all queries want it."""
+    tasks = spark.sparkContext.accumulator(0)
+    compare = multi_index.nearest_in_block
+
+    def counted(queries, entries, neighbours):
+        tasks.add(1)
+        assert entries.num_rows < 350 and queries.num_rows < 60
+        return compare(queries, entries, neighbours)
+
+    monkeypatch.setattr(multi_index, "nearest_in_block", counted)
+    monkeypatch.setattr(multi_index, "BLOCK_ENTRIES", 200)
+    monkeypatch.setattr(multi_index, "BLOCK_QUERIES", 30)
+    rng = np.random.default_rng(4)
+    rows = [(k, (rng.normal(size=8) * 0.01 + (1 if k < 1900 else -9)).tolist()) for k in range(2000)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    expected = brute_force(rows, 20)
+    got = {}
+    for r in multi_index.nearest_neighbours(df, F.col("vec_id") % 20 == 0).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    assert np.mean([len(got[q] & {i for i, _ in best}) / 20 for q, best in expected.items()]) >= 0.9
+    assert tasks.value > 20
+
+
+def test_larger_tables_of_clustered_vectors_search_a_smaller_share():
+    rng = np.random.default_rng(8)
+    centres = rng.normal(size=(400, 16)) * 4
+    sample = centres[rng.integers(0, 400, 6000)] + rng.normal(size=(6000, 16)) * 0.2
+    shares = [multi_index.fit(sample, total, 10)[1] for total in (10_000, 200_000, 5_000_000)]
+    assert shares[0] > 1.5 * shares[1] > 1.5 * shares[2]
+
+
 def test_fewer_candidates_and_empty(spark):
     df = spark.createDataFrame([(0, [1.0, 2.0]), (1, [2.0, 1.0])], "vec_id long, embedding array<double>")
     assert [tuple(r) for r in multi_index.nearest_neighbours(df, F.lit(True)).orderBy("query_id").collect()] == [
