@@ -167,7 +167,12 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
     Pass the whole index to read everything, or some of its rows to fetch single records: only
     their frames are read. ``payload`` is null for revisits.
     """
-    frames = index.groupBy("bundle", "frame").agg(F.collect_list(F.struct("start", "length")).alias("places"))
+    # The index is small but its frames are not: a given number of partitions keeps Spark from merging them.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    frames = (
+        index.repartition(tasks, "bundle", "frame").groupBy("bundle", "frame")
+        .agg(F.collect_list(F.struct("start", "length")).alias("places"))
+    )
 
     def read(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, path = open_folder(folder)
@@ -180,7 +185,7 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 wanted = (content[p["start"] : p["start"] + p["length"]] for p in row["places"])
                 yield pa.RecordBatch.from_pylist([r for part in wanted for r in parse(part)], RECORD)
 
-    return frames.repartition("bundle", "frame").sortWithinPartitions("bundle", "frame").mapInArrow(read, RECORD_SQL)
+    return frames.sortWithinPartitions("bundle", "frame").mapInArrow(read, RECORD_SQL)
 
 
 def page_records(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:

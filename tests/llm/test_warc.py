@@ -5,6 +5,7 @@ from base64 import b32encode
 
 import pytest
 import zstandard
+from pyspark.sql import functions as F
 
 from relform.llm import warc
 
@@ -36,6 +37,12 @@ def test_round_trip(archive):
         assert r.payload == (content[k] if original == k else None)
 
 
+def test_many_tasks_read(archive):
+    _, index, folder = archive
+    tasks = warc.read_records(index, str(folder)).select(F.spark_partition_id()).distinct().count()
+    assert tasks > 1
+
+
 def test_single_records_and_other_tools(archive):
     rows, index, folder = archive
     row = warc.read_records(index.where("page_id = 2"), str(folder)).collect()
