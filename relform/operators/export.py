@@ -143,24 +143,30 @@ def script_rows(
     tables: Mapping[str, DataFrame],
     ddl: Mapping[str, str] | None = None,
     named: bool = True,
+    order_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """All statements of a script as rows ``(section, kind, table_name, statement)``.
+    """All statements of a script as rows ``(section, kind, table_name, position, statement)``.
 
     Section 0 is ``BEGIN``, sections 1..n the tables in order (kind 0 the DDL,
-    kind 1 the inserts), section n+1 ``COMMIT``.
+    kind 1 the inserts), section n+1 ``COMMIT``. Whole numbers in ``order_cols`` are not
+    stored: they give the ``position`` of a table's inserts, if the table has them.
     """
     spark = next(iter(tables.values())).sparkSession
     head = [(0, 0, "", "BEGIN;")]
     frames = []
+    unordered = F.array().cast("array<long>").alias("position")
     for section, (name, df) in enumerate(tables.items(), start=1):
+        places = [F.col(c).cast("long") for c in order_cols if c in df.columns]
         if ddl and name in ddl:
             head.append((section, 0, name, ddl[name]))
         frames.append(df.select(
             F.lit(section).alias("section"), F.lit(1).alias("kind"), F.lit(name).alias("table_name"),
-            insert_statements(df, name, named).alias("statement"),
+            F.array(*places).alias("position") if places else unordered,
+            insert_statements(df.drop(*order_cols), name, named).alias("statement"),
         ))
     head.append((len(tables) + 1, 0, "", "COMMIT;"))
-    out = spark.createDataFrame(head, "section int, kind int, table_name string, statement string")
+    out = spark.createDataFrame(head, "section int, kind int, table_name string, statement string").select(
+        "section", "kind", "table_name", unordered, "statement")
     for f in frames:
         out = out.unionByName(f)
     return out
@@ -172,7 +178,7 @@ def write_script(rows: DataFrame, path: str) -> int:
     A global sort range-partitions the statements, so part files hold consecutive
     pieces of the script: concatenated in name order they form one transaction.
     """
-    ordered = rows.orderBy("section", "kind", "statement").select("statement")
+    ordered = rows.orderBy("section", "kind", "position", "statement").select("statement")
     return write_counted(ordered, path, "text")
 
 

@@ -40,11 +40,15 @@ def export_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(base, f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+#: Export order of measurements: position of the metric's column, then delivery order.
+MEASUREMENT_ORDER = ("metric_position", clinical.ORDER_COL)
+
+
 def measurements_for_export(encounters: DataFrame, limit: int | None = None) -> DataFrame:
-    """Measurement rows in export order (metric column position, then delivery order).
+    """Measurement rows with the columns that give their export order.
 
-    With ``limit`` only the first rows are kept; Spark plans the sort and limit as
-    a per-partition top-k.
+    They are sorted when the script is written. With ``limit`` only the first rows are
+    kept; Spark plans the sort and limit as a per-partition top-k.
     """
     clean = clinical.clean_encounters(encounters)
     metrics = metric_columns(clean)
@@ -53,10 +57,10 @@ def measurements_for_export(encounters: DataFrame, limit: int | None = None) ->
     pos = F.element_at(
         F.create_map(*[x for m in metrics for x in (F.lit(m), F.lit(position[m]))]), F.col("metric_name")
     )
-    ordered = long.withColumn("_pos", pos).orderBy("_pos", clinical.ORDER_COL)
+    placed = long.withColumn("metric_position", pos)
     if limit is not None:
-        ordered = ordered.limit(limit)
-    return ordered.select("encounter_id", "metric_name", "metric_value")
+        placed = placed.orderBy(*MEASUREMENT_ORDER).limit(limit)
+    return placed.select(*MEASUREMENT_ORDER, "encounter_id", "metric_name", "metric_value")
 
 
 def clinical_export_tables(encounters: DataFrame, limit: int | None = None):
@@ -69,16 +73,16 @@ def clinical_script_rows(encounters: DataFrame, limit: int | None = None) -> Dat
     """Every statement of the clinical script, DDL inferred from the table schemas."""
     tables = clinical_export_tables(encounters, limit)
     ddl = {
-        name: create_table_sql(df, name, CLINICAL_KEYS[name], CLINICAL_FOREIGN_KEYS.get(name, ()))
+        name: create_table_sql(df.drop(*MEASUREMENT_ORDER), name, CLINICAL_KEYS[name], CLINICAL_FOREIGN_KEYS.get(name, ()))
         for name, df in tables.items()
     }
-    return script_rows(tables, ddl)
+    return script_rows(tables, ddl, order_cols=MEASUREMENT_ORDER)
 
 
 def clinical_sql_script(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Insert statements of the clinical script: (section, table_name, statement)."""
+    """Insert statements of the clinical script in their order: (section, table_name, statement)."""
     rows = clinical_script_rows(read_table(spark, tables_dir, "encounters"))
-    return rows.where(F.col("kind") == 1).select("section", "table_name", "statement")
+    return rows.where(F.col("kind") == 1).orderBy("section", "position", "statement").select("section", "table_name", "statement")
 
 
 def write_clinical_script(spark: SparkSession, encounters_path: str, out_path: str,
