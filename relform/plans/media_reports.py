@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 from relform.functions.dates import parse_added_date
 from relform.functions.text import fold_name
 from relform.operators.graph import connected_components
+from relform.operators.misspelling import similar_names
 from relform.operators.pairs import pair_counts
 from relform.plans import media
+from relform.session import materialize
 from relform.sources.tables import read_table
 
 
@@ -145,6 +147,26 @@ def catalog_case_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def misspelt_catalog_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalog names one or two typing errors apart, with the shows that each of them has.
+
+    Names are folded first, so spellings that differ only by case, white space or Unicode
+    form are one name here.
+    """
+    titles = _titles(spark, tables_dir)
+    items = None
+    for name in media.LIST_COLUMNS:
+        linked = media.items_of(titles, name).select(F.lit(name).alias("catalog"), fold_name("name").alias("name"), "show_id")
+        items = linked if items is None else items.unionByName(linked)
+    forms = materialize(items.groupBy("catalog", "name").agg(F.count_distinct("show_id").alias("shows")))
+    pairs = similar_names(forms, "catalog", "name")
+    for side in "ab":
+        pairs = pairs.join(
+            forms.select("catalog", F.col("name").alias(f"name_{side}"), F.col("shows").alias(f"shows_{side}")),
+            ["catalog", f"name_{side}"])
+    return pairs.select("catalog", "name_a", "name_b", "edits", "shows_a", "shows_b")
+
+
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB), used by the tests.
 # ---------------------------------------------------------------------------
