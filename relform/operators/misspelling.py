@@ -36,16 +36,19 @@ def _shortened(name: Column) -> Column:
 def _pieces(name: Column) -> Column:
     """Pieces of ``name`` where the three pieces of a name of similar length can have moved to."""
     moves = range(-MAX_EDITS, MAX_EDITS + 1)
-    found = []
-    for longer in moves:
-        total = F.length(name) + longer
+    places = F.array(*[
+        F.struct(F.lit(longer).alias("longer"), F.lit(number).alias("number"), F.lit(move).alias("move"))
+        for longer in moves for number in range(3) for move in moves
+    ])
+
+    def piece(place: Column) -> Column:
+        """The piece with the length and number it has in the other name; null before the start."""
+        total = F.length(name) + place["longer"]
         size = F.floor(total / 3).cast("int")
-        for number in range(3):
-            for move in moves:
-                start = size * number + 1 + move
-                piece = F.when(start > 0, F.substr(name, start, size))
-                found.append(F.concat_ws(" ", total, F.lit(number), piece))
-    return F.array(*found)
+        start = size * place["number"] + place["move"] + 1
+        return F.when(start > 0, F.concat(total, F.lit(" "), place["number"], F.lit(" "), F.substr(name, start, size)))
+
+    return F.filter(F.transform(places, piece), F.isnotnull)
 
 
 def similar_names(names: DataFrame, group_col: str, name_col: str) -> DataFrame:
