@@ -26,9 +26,7 @@ from pyspark.sql import functions as F
 from relform.session import materialize
 
 
-def connected_components(
-    memberships: DataFrame, vertex_col: str, group_col: str, max_rounds: int = 100
-) -> DataFrame:
+def connected_components(memberships: DataFrame, vertex_col: str, group_col: str) -> DataFrame:
     """Return (vertex_col, component_id, size) for every vertex with a membership."""
     edges = materialize(
         memberships.where(F.col(vertex_col).isNotNull() & F.col(group_col).isNotNull())
@@ -36,7 +34,8 @@ def connected_components(
         .distinct()
     )
     labels = materialize(edges.select("v").distinct().withColumn("label", F.col("v")))
-    for _ in range(max_rounds):
+    changed = True
+    while changed:  # labels only fall, so this ends
         group_min = edges.join(labels, "v").groupBy("g").agg(F.min("label").alias("gl"))
         vertex_min = edges.join(group_min, "g").groupBy("v").agg(F.min("gl").alias("nl"))
         hop = vertex_min.select(F.col("v").alias("nl"), F.col("nl").alias("nl2"))
@@ -51,10 +50,6 @@ def connected_components(
             .count()
         )
         labels = new_labels
-        if changed == 0:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(
         F.col("v").alias(vertex_col), F.col("label").alias("component_id"), "size"
