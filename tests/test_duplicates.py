@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import random
 import re
 
 import pytest
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 
 from relform.functions.text import words_of
 from relform.operators.pairs import pairs_in_groups
-from relform.operators.similarity import jaccard_pairs
+from relform.operators.similarity import jaccard_pairs, meetings
 from relform.plans import duplicates, media
 
 
@@ -98,3 +99,32 @@ def test_one_large_group_is_spread(spark):
     df = spark.range(40).select(F.lit("g").alias("g"), F.col("id").alias("i"))
     pairs = pairs_in_groups(df, block_items=4)
     assert sorted(map(tuple, pairs.collect())) == list(itertools.combinations(range(40), 2))
+
+
+def _made_up_sets(count: int, sizes: tuple[int, int], vocabulary: int):
+    """Random word sets, made up for the test; every fourth is a near copy of the one before."""
+    draw = random.Random(5)
+    sets = []
+    for k in range(count):
+        words = draw.sample(range(vocabulary), draw.randint(*sizes))
+        if k % 4 == 3:
+            words = sets[-1][1][draw.randint(0, len(sets[-1][1]) // 9):] + [vocabulary + k]
+        sets.append((k, words))
+    return sets
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.7, 0.8, 1.0])
+@pytest.mark.parametrize("sizes", [(1, 12), (30, 60), (90, 140)])
+def test_pairs_of_short_and_long_sets(spark, sizes, threshold):
+    sets = _made_up_sets(80, sizes, 300 if sizes[0] > 1 else 14)
+    want = {(a, b) for (a, x), (b, y) in itertools.combinations(sets, 2)
+            if len({*x} & {*y}) / len({*x} | {*y}) >= threshold}
+    df = spark.createDataFrame(sets, "id long, s array<int>")
+    assert {(r.a, r.b) for r in jaccard_pairs(df, "id", "s", threshold).collect()} == want
+
+
+def test_few_sets_meet_where_words_are_few(spark):
+    # 450 sets over 200 words: many share a rare word, hardly any three of them.
+    sets = [(k, words) for k, words in _made_up_sets(600, (18, 22), 200) if k % 4 != 3]
+    df = spark.createDataFrame(sets, "id long, items array<int>")
+    assert pairs_in_groups(meetings(df, 0.8)).count() < len(sets) ** 2 / 50
