@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from relform.functions.dates import INVOICE_FORMATS, parse_ts
 from relform.operators.tableset import write_table_set
 from relform.plans import sales
+from relform.session import materialize
 
 
 def date_formats(
@@ -17,15 +18,20 @@ def date_formats(
 ) -> DataFrame:
     """How many dates of each delivery every format reads, and the format to read it with.
 
-    One row per delivery and format: (``delivery_col``, format, present, readable, chosen). All
-    counts come from one aggregation. The format that reads most is chosen, the earlier one on
+    One row per delivery and format: (``delivery_col``, format, present, readable, chosen). Lines
+    are counted per date first, as many share theirs, so each date is tried once. The format that reads most is chosen, the earlier one on
     a tie, so a single 13/2 settles day against month for a delivery; none is chosen where
     none reads anything.
     """
-    counts = lines.groupBy(delivery_col).agg(
-        F.count(date_col).alias("present"),
+    dates = lines.groupBy(delivery_col, date_col).agg(F.count(F.lit(1)).alias("_lines"))
+
+    def lines_with(value):
+        return F.coalesce(F.sum(F.when(value.isNotNull(), F.col("_lines"))), F.lit(0))
+
+    counts = dates.groupBy(delivery_col).agg(
+        lines_with(F.col(date_col)).alias("present"),
         F.array(*[
-            F.struct(F.lit(k).alias("place"), F.lit(fmt).alias("format"), F.count(parse_ts(date_col, fmt)).alias("readable"))
+            F.struct(F.lit(k).alias("place"), F.lit(fmt).alias("format"), lines_with(parse_ts(date_col, fmt)).alias("readable"))
             for k, fmt in enumerate(formats)
         ]).alias("formats"),
     )
@@ -38,7 +44,8 @@ def with_dates(lines: DataFrame, formats: DataFrame, delivery_col: str, date_col
     """``lines`` with ``date_col`` as a timestamp, read in the format chosen for the delivery."""
     chosen = formats.where("chosen").select(F.col(delivery_col).alias("_chosen_for"), F.col("format").alias("_format"))
     read = F.coalesce(*[F.when(F.col("_format") == fmt, parse_ts(date_col, fmt)) for fmt in INVOICE_FORMATS])
-    return lines.join(chosen, F.col(delivery_col).eqNullSafe(F.col("_chosen_for")), "left").withColumn(date_col, read).drop(
+    # One row per delivery: sent to all tasks, so that lines need not meet by delivery.
+    return lines.join(F.broadcast(chosen), F.col(delivery_col).eqNullSafe(F.col("_chosen_for")), "left").withColumn(date_col, read).drop(
         "_chosen_for", "_format")
 
 
@@ -47,6 +54,6 @@ def load_dated_deliveries(lines: DataFrame, delivery_col: str, out_dir: str) ->
 
     The tables form one set under ``out_dir``; returns the counts of :func:`date_formats`.
     """
-    formats = date_formats(lines, delivery_col)
+    formats = materialize(date_formats(lines, delivery_col))
     write_table_set(sales.sales_tables(with_dates(lines, formats, delivery_col)), out_dir)
     return formats

@@ -59,3 +59,15 @@ def test_command_line_loads_iso_dates_and_keeps_what_it_refuses(spark, tmp_path)
     assert [(r.InvoiceNo, str(r.Date), r.Time) for r in table("Invoices").collect()] == [("N1001", "2020-02-13", "08:26:00")]
     assert [(r.reason, r.record_no) for r in table("unreadable_records").collect()] == [("field_count", 2)]
     assert table("quarantine").where(F.col("table_name") == "Invoices").count() == 1
+
+
+def test_lines_do_not_meet_by_delivery(spark, capsys):
+    # Made-up lines of one large delivery.
+    lines = spark.range(50).select(F.lit(1).alias("delivery"), F.lit("13/2/2019 8:05").alias("InvoiceDate"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with_dates(lines, date_formats(lines, "delivery"), "delivery").explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in capsys.readouterr().out
