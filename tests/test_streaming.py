@@ -26,6 +26,16 @@ def test_order_details_stream(spark, odd, tmp_path):
     assert rows_of_spark(got) == rows_of_spark(sales.order_details(spark, odd))
 
 
+def test_seen_lines_are_kept_on_disk(spark, odd, tmp_path):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    jobs.stream_order_details(spark, odd, str(tmp_path / "o"))
+    assert spark.conf.get(provider) == before
+    # Spark names the kind of its state store beside the progress of the stream.
+    offsets = (tmp_path / "o" / "_checkpoint" / "offsets" / "0").read_text()
+    assert "RocksDBStateStoreProvider" in offsets
+
+
 def test_hourly_revenue_stream(spark, odd, tmp_path):
     got = jobs.stream_hourly_revenue(spark, odd, str(tmp_path / "h"))
     assert_same_rows(got, jobs.HOURLY_REVENUE_SQL, odd)
