@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from relform.operators.conform import row_faults
+from relform.operators.dedup import dealt_by
 from relform.operators.scan import prefix_scan
 from relform.plans.checks import SALES_SPECS
 from relform.plans.sales import CLEAN_LINES_SQL, LINE_COLUMNS, ORDER_COL, clean_lines
@@ -22,7 +23,8 @@ def line_outcomes(lines: DataFrame) -> DataFrame:
     target 'refused', or is 'loaded'. Lines are counted per distinct line, then per order
     line, so no group of copies is ever gathered.
     """
-    distinct = clean_lines(lines, order_col=None).groupBy(*LINE_COLUMNS).agg((F.count(F.lit(1)) - 1).alias("copies"))
+    clean = dealt_by(clean_lines(lines, order_col=None).drop("InvoiceDate"), LINE_COLUMNS)
+    distinct = clean.groupBy(*LINE_COLUMNS).agg((F.count(F.lit(1)) - 1).alias("copies"))
     orders = distinct.groupBy("InvoiceNo", "StockCode").agg(
         F.count(F.lit(1)).alias("kept"),
         F.coalesce(F.sum("Quantity"), F.lit(0)).alias("Quantity"),
@@ -61,7 +63,7 @@ def country_periods(lines: DataFrame) -> DataFrame:
     previous line comes from a scan over all lines, so a customer with a large share of
     them does not land in one task.
     """
-    known = clean_lines(lines).where(
+    known = dealt_by(clean_lines(lines).drop("InvoiceDate"), LINE_COLUMNS).where(
         (F.col("CustomerID") != 0) & (F.col("Country") != "Unknown") & F.col("Date").isNotNull())
     visits = known.groupBy(*LINE_COLUMNS).agg(F.min(ORDER_COL).alias(ORDER_COL)).select(
         "CustomerID", F.concat_ws(" ", "Date", "Time").cast("timestamp_ntz").alias("valid_from"), ORDER_COL, "Country")
