@@ -172,3 +172,10 @@ def test_history_shows_an_interrupted_run(spark, tmp_path):
     assert got == {(1, "a", 3, "superseded"), (1, "b", 3, "superseded"), (2, "a", 3, "current"),
                    (2, "b", 3, "current"), (3, "a", 3, "interrupted")}
     assert committed_tables(spark, out).count() == 2
+
+
+def test_dependency_strengths_are_the_same_when_rows_are_dealt_out(spark, sf0001):
+    lines = spark.read.parquet(f"{sf0001}/invoice_lines.parquet").drop("line_no")
+    rows = {tuple(r) for r in dependencies.dependency_strengths(lines, lines.columns).collect()}
+    dealt = dependencies.dependency_strengths(lines, lines.columns, few_pairs=0, frequent_rows=100)
+    assert {tuple(r) for r in dealt.collect()} == rows
