@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +58,23 @@ def swaps(identity_terms: Iterable[tuple[str, ...]]) -> list[dict[str, str]]:
     return [*turned, {term: "" for terms in sets for term in terms}]
 
 
+def feature_places(
+    texts: Iterable[str | None], place: Mapping[str, int], ways: list[dict[str, str]]
+) -> Iterator[tuple[list[int], list[list[int]]]]:
+    """Places of the features of each text, and of those it has after each way to swap identity terms.
+
+    Only one text's words are held at a time; those of a whole batch take hundreds of megabytes.
+    """
+
+    def places(words: set[str]) -> list[int]:
+        return [place[f] for f in features_in(words) & place.keys()]
+
+    for text in texts:
+        words = words_in(text)
+        has_term = not words.isdisjoint(ways[-1])
+        yield places(words), [places({way.get(w, w) for w in words}) for way in ways] if has_term else []
+
+
 def related_features(sample: DataFrame, features: int = FEATURES) -> list[str]:
     """The features whose share of toxic documents is furthest from the usual one."""
 
@@ -129,15 +146,12 @@ def fit(
     place = {name: k for k, name in enumerate(names)}
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def places(words: set[str]) -> list[int]:
-            return [place[f] for f in features_in(words) & place.keys()]
-
         for batch in batches:
-            words = [words_in(t.as_py()) for t in batch.column("text")]
-            swapped = [[places({way.get(w, w) for w in ws}) for way in ways] if ws & ways[-1].keys() else [] for ws in words]
+            texts = (t.as_py() for t in batch.column("text"))
+            own, swapped = zip(*feature_places(texts, place, ways)) if len(batch) else ((), ())
             kind = pa.list_(pa.int32())
             yield pa.RecordBatch.from_arrays(
-                [pa.array(list(map(places, words)), kind), pa.array(swapped, pa.list_(kind)), batch.column("label")],
+                [pa.array(own, kind), pa.array(swapped, pa.list_(kind)), batch.column("label")],
                 ["own", "swapped", "label"],
             )
 

@@ -61,3 +61,12 @@ def test_odd_rows(spark, rows):
     for few in (labels.limit(0), labels.where("toxic = 1")):
         assert all(0 <= r.score <= 1 for r in toxicity.toxicity_scores(docs.limit(5), few).collect())
     assert toxicity.toxicity_scores(docs.limit(0), labels).count() == 0
+
+
+def test_words_of_one_text_are_held_at_a_time():
+    taken = []
+    texts = (taken.append(t) or t for t in ["the men run", "a sea"])  # made up for this test
+    ways = toxicity.swaps([("women", "men")])
+    first = next(toxicity.feature_places(texts, {"men": 0, "women": 1}, ways))
+    assert first == ([0], [[1], []])
+    assert taken == ["the men run"]
