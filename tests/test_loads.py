@@ -174,8 +174,11 @@ def test_history_shows_an_interrupted_run(spark, tmp_path):
     assert committed_tables(spark, out).count() == 2
 
 
-def test_dependency_strengths_are_the_same_when_rows_are_dealt_out(spark, sf0001):
-    lines = spark.read.parquet(f"{sf0001}/invoice_lines.parquet").drop("line_no")
+def test_dependency_strengths_are_the_same_when_rows_are_dealt_out(spark):
+    k = F.col("id")
+    lines = spark.range(2000).select(
+        (k % 700).alias("invoice"), F.when(k % 3 > 0, k * k % 601).alias("code"), (k % 7).alias("country"),
+        F.when(k % 2 > 0, F.repeat((k % 5).cast("string"), 70)).alias("text"))
     rows = {tuple(r) for r in dependencies.dependency_strengths(lines, lines.columns).collect()}
     dealt = dependencies.dependency_strengths(lines, lines.columns, few_pairs=0, frequent_rows=100)
     assert {tuple(r) for r in dealt.collect()} == rows
