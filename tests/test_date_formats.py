@@ -71,3 +71,9 @@ def test_lines_do_not_meet_by_delivery(spark, capsys):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert "SortMergeJoin" not in capsys.readouterr().out
+
+
+def test_dates_are_read_in_generated_code(spark, capsys):
+    lines = spark.range(1).select(F.col("id").cast("string").alias("d")).select(parse_ts("d", "M/d/yyyy H:mm"))
+    lines.explain()
+    assert "lambda" not in capsys.readouterr().out

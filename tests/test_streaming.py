@@ -101,3 +101,19 @@ def test_first_customers_across_batches_and_restart(spark, odd, tmp_path):
         f.rename(src / f.name)
     got = jobs.stream_first_customers(spark, str(src), out, table="invoice_lines.part*", max_files=1)
     assert rows_of_spark(got) == rows_of_spark(sales.customers(spark, odd))
+
+
+def test_hourly_revenue_cleans_a_batch_once(spark, tmp_path, monkeypatch):
+    # Two made-up lines of one hour, the second delivered twice, and one without a readable date.
+    lines = [(1, "1", "A", "a", 2, "1/2/2020 8:26", 1.5, 7, "France"), (2, "1", "B", "b", 1, "1/2/2020 8:27", 4.0, 7, "France"),
+             (3, "1", "B", "b", 1, "1/2/2020 8:27", 4.0, 7, "France"), (4, "2", "B", "b", 1, "lost", 4.0, 7, "France")]
+    spark.createDataFrame(lines, "line_no long, InvoiceNo string, StockCode string, Description string, Quantity long, "
+                          "InvoiceDate string, UnitPrice double, CustomerID long, Country string").write.parquet(
+        str(tmp_path / "invoice_lines.parquet"))
+    cleaned, clean_lines = [], sales.clean_lines
+    kept, materialize = [], jobs.materialize
+    monkeypatch.setattr(sales, "clean_lines", lambda lines: cleaned.append(1) or clean_lines(lines))
+    monkeypatch.setattr(jobs, "materialize", lambda df: kept.append(df.columns) or materialize(df))
+    got = jobs.stream_hourly_revenue(spark, str(tmp_path), str(tmp_path / "h"))
+    assert [(r.lines, r.revenue) for r in got.collect()] == [(2, 7.0)]
+    assert cleaned == [1] and len(kept) == 1 and "event_time" in kept[0]
