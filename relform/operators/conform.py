@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -86,9 +87,16 @@ def money(c: str | Column, scale: int = 2) -> Column:
     The value is first taken to 15 significant digits (so 2.6749999999999998
     reads as 2.675), then rounded half away from zero to ``scale`` decimals.
     """
-    c = F.col(c) if isinstance(c, str) else c
-    fifteen = F.format_string("%.14e", c.cast("double")).try_cast("decimal(38,18)")
-    return F.when(c.isNotNull() & ~F.isnan(c), F.round(fifteen, scale))
+    c = (F.col(c) if isinstance(c, str) else c).cast("double")
+    fifteen = F.format_string("%.14e", c).try_cast("decimal(38,18)")
+    # Writing out the digits is slow. For amounts that are clearly nearer to one decimal than to
+    # the next, they can't change the result: below 1e11 units, 15 digits are exact to 0.001 units.
+    units = F.abs(c) * 10.0**scale
+    clear = (units < 1e11) & (F.abs(units - F.floor(units) - 0.5) > 0.001)
+    nearest = (F.signum(c) * F.floor(units + 0.5)).cast("long").cast("decimal(12,0)")
+    stored = f"decimal({21 + scale},{scale})"
+    quick = (nearest * F.lit(Decimal(1).scaleb(-scale))).cast(stored)
+    return F.when(c.isNotNull() & ~F.isnan(c), F.when(clear, quick).otherwise(F.round(fifteen, scale).cast(stored)))
 
 
 def _failure(rule: Rule) -> tuple[Column, str]:
@@ -103,7 +111,8 @@ def _failure(rule: Rule) -> tuple[Column, str]:
         precision, scale = rule.arg
         limit = 10 ** (precision - scale)
         rounded = money(c, scale)
-        bad = (c.isNotNull() & ~F.isnan(c)) & (rounded.isNull() | (F.abs(rounded) >= F.lit(limit)))
+        # Rounding changes an amount by less than 1.
+        bad = (F.abs(c) >= F.lit(limit - 1)) & ~F.isnan(c) & (rounded.isNull() | (F.abs(rounded) >= F.lit(limit)))
         return bad, "out_of_range"
     raise ValueError(f"unknown rule kind {rule.kind}")
 

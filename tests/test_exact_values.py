@@ -1,6 +1,6 @@
 """Values at the edge of a rule: exact matches, single rounding, long and oddly named input. All made up."""
 
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.sql import functions as F
 
@@ -80,3 +80,16 @@ def test_missing_keyed_measurements_are_zero(spark, tmp_path):
     spark.createDataFrame(rows, "line_no long, encounter_id long, d1_x double, h1_x double").write.parquet(f"{tmp_path}/encounters.parquet")
     got = {tuple(r) for r in clinical.keyed_measurements(spark, str(tmp_path)).collect()}
     assert got == {(7, "d1_x", 0.0), (7, "h1_x", 2.5), (8, "d1_x", 0.0), (8, "h1_x", 1.0)}
+
+
+def test_money_of_any_size_and_either_side_of_half(spark):
+    values = [k * 5 / 1000 for k in range(-300, 300)] + [0.004999999, -0.005000001, 99999999.994, 99999999.995, 1e9 + 0.125, 3e12]
+    rows = spark.createDataFrame([(v,) for v in values], "v double").select("v", money("v").alias("m")).collect()
+    for row in rows:
+        assert row.m == Decimal(f"{row.v:.15g}").quantize(Decimal("0.01"), ROUND_HALF_UP), row.v
+
+
+def test_digits_are_written_out_only_for_amounts_near_half(spark, capsys):
+    spark.range(1).select(F.col("id").cast("double").alias("v")).select(money("v")).explain(True)
+    plan = capsys.readouterr().out
+    assert plan.index("0.001") < plan.index("format_string")
