@@ -65,8 +65,9 @@ def country_periods(lines: DataFrame) -> DataFrame:
     """
     known = dealt_by(clean_lines(lines).drop("InvoiceDate"), LINE_COLUMNS).where(
         (F.col("CustomerID") != 0) & (F.col("Country") != "Unknown") & F.col("Date").isNotNull())
-    visits = known.groupBy(*LINE_COLUMNS).agg(F.min(ORDER_COL).alias(ORDER_COL)).select(
-        "CustomerID", F.concat_ws(" ", "Date", "Time").cast("timestamp_ntz").alias("valid_from"), ORDER_COL, "Country")
+    # The scan reads its rows twice, first to find how to share them out.
+    visits = materialize(known.groupBy(*LINE_COLUMNS).agg(F.min(ORDER_COL).alias(ORDER_COL)).select(
+        "CustomerID", F.concat_ws(" ", "Date", "Time").cast("timestamp_ntz").alias("valid_from"), ORDER_COL, "Country"))
     order = ["valid_from", ORDER_COL, "Country"]
     previous = prefix_scan(visits.withColumn("_visit", F.struct(*order)), order, "_visit", "_previous",
                            segment_cols=["CustomerID"])
