@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 from relform.session import materialize
 
 WINDOW = 10
-#: Words of documents in an index block; a longer document has a block of its own.
-BLOCK_WORDS = 1_000_000
+#: Words of documents in an index block; a longer document has a block of its own. Building a block
+#: takes some 200 bytes of memory a word.
+BLOCK_WORDS = 250_000
 #: Words of benchmark text held by the driver and each task; more text takes more passes.
 PASS_WORDS = 1_000_000
 

@@ -3,7 +3,9 @@
 import hashlib
 import random
 import re
+import tracemalloc
 
+import pyarrow as pa
 import pytest
 
 from relform.llm import decontamination
@@ -71,6 +73,15 @@ def test_blocks_split_at_their_word_limit():
     assert [w.decode() for w in ids] == ["Ünï", "code", "s", "12", "a", "b"]
 
 
+def test_a_block_takes_little_memory():
+    tracemalloc.start()
+    text = decontamination.words_of(b" ".join(b"w%d" % (k % 5000) for k in range(decontamination.BLOCK_WORDS)))
+    decontamination.index_block(0, [pa.array([1])], [text])
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 50e6
+
+
 def test_slack_finds_shifted_words(spark):
     item = "one two three four five six seven eight nine ten"
     texts = [item, item.replace("five", "five extra"), item.replace("three four", "four three"), "one two three", item[4:]]
