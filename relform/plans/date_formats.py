@@ -55,5 +55,6 @@ def load_dated_deliveries(lines: DataFrame, delivery_col: str, out_dir: str) ->
     The tables form one set under ``out_dir``; returns the counts of :func:`date_formats`.
     """
     formats = materialize(date_formats(lines, delivery_col))
-    write_table_set(sales.sales_tables(with_dates(lines, formats, delivery_col)), out_dir)
+    dated = materialize(with_dates(lines, formats, delivery_col))
+    write_table_set(sales.sales_tables(dated), out_dir)
     return formats
